@@ -1,0 +1,57 @@
+"""Mergeable heavy-hitter summaries for cheap approximate rankings.
+
+Each partition keeps a Misra-Gries summary of at most ``capacity`` counters over its
+tokens; the summaries of all partitions are then summed by a normal aggregation. With N
+tokens in total, every reported count is at most N / (capacity + 1) below the true
+count and never above it (Agarwal et al., "Mergeable Summaries", PODS 2012). Only
+``capacity`` rows per partition are shuffled, however many distinct tokens there are;
+the exact histogram shuffles every distinct token of every partition.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def capacity_for(error: float) -> int:
+    """Counters needed so a count is off by at most ``error`` times the token total."""
+    if not 0 < error < 1:
+        raise ValueError(f"error must lie in (0, 1), got {error}")
+    return math.ceil(1.0 / error)
+
+
+def _trim(counts: pd.Series, capacity: int) -> pd.Series:
+    """Subtract the (capacity+1)-th largest count from every counter and drop the rest."""
+    if len(counts) <= capacity:
+        return counts
+    threshold = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - threshold
+    return counts[counts > 0]
+
+
+def summarize_partition(batches, key: str, capacity: int):
+    """Misra-Gries summary of one partition's tokens, fed batch by batch."""
+    counts = pd.Series(dtype="int64")
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        counts = _trim(counts.add(batch[key].value_counts(), fill_value=0), capacity)
+    yield pd.DataFrame({key: counts.index.astype(object), "cnt": counts.to_numpy(dtype="int64")})
+
+
+def heavy_hitters(tokens: DataFrame, key: str, error: float = 0.0005) -> DataFrame:
+    """Approximate occurrence counts of the frequent values of ``key``.
+
+    Every count c' satisfies ``c - error * N <= c' <= c``; a value missing from the
+    result has a true count of at most ``error * N``.
+    """
+    capacity = capacity_for(error)
+    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("cnt", T.LongType())])
+    summaries = tokens.select(key).mapInPandas(
+        lambda batches: summarize_partition(batches, key, capacity), schema)
+    return summaries.groupBy(key).agg(F.sum("cnt").cast("long").alias("cnt"))
