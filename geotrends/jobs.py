@@ -12,9 +12,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotrends.plans import reports
+from geotrends.operators import documents, nearby, quality
+from geotrends.plans import maintenance, refresh, reports
 from geotrends.session import run_dir
-from geotrends.sources.tables import read_table
+from geotrends.sources.tables import (
+    DocStore,
+    RecordRejectStore,
+    RecordStore,
+    RejectStore,
+    StatusRejectStore,
+    read_table,
+    table_path,
+)
+from geotrends.streaming import ingest, live
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +37,14 @@ def _places(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "places")
 
 
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "latest_statuses")
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "index_records")
+
+
 # Reports near the default centre ---------------------------------------------------
 
 def top_tags_nearby(spark: SparkSession, root: str) -> DataFrame:
@@ -120,3 +138,189 @@ def place_docs(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_tags_per_place(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of distinct hashtags within each valid centre's radius."""
     return reports.approx_distinct_tags_per_place(_docs(spark, root), _places(spark, root))
+
+
+def top_tags_nearby_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Top 40 hashtags of landed statuses within 50 km of San Francisco."""
+    return reports.top_tags_nearby_statuses(read_table(spark, root, "statuses"))
+
+
+# Data checks ------------------------------------------------------------------------
+
+def validate_places(spark: SparkSession, root: str) -> DataFrame:
+    """Every report centre with valid and the first rule it breaks."""
+    return nearby.validate_places(_places(spark, root))
+
+
+def validate_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Landed statuses whose point is unusable, written to a rejects table with the reason."""
+    _, rejected = quality.quarantine_statuses(read_table(spark, root, "statuses"))
+    store = StatusRejectStore(spark, run_dir(spark, "validate_statuses"))
+    store.append(rejected, "check")
+    return store.read_writes("check").select("id", "received_at", "reason")
+
+
+def parse_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored location read as a point (lat/lon null when it is not one)."""
+    return maintenance.parse_locations(_docs(spark, root))
+
+
+def duplicate_docids(spark: SparkSession, root: str) -> DataFrame:
+    """docids stored more than once, with their number of rows and distinct versions."""
+    return quality.duplicate_docids(_docs(spark, root))
+
+
+def stale_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Ids whose stored copies differ from the current version of their status."""
+    return quality.stale_docs(_docs(spark, root), _latest(spark, root))
+
+
+# Field maps -------------------------------------------------------------------------
+
+def to_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed status as a sparse field map."""
+    return documents.to_records(read_table(spark, root, "statuses"))
+
+
+def stringify_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stored field maps without the store key and without null-valued entries."""
+    return documents.stringify_records(_records(spark, root))
+
+
+def field_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One (doc_key, field, value) row per present field of every stored field map."""
+    return documents.field_rows(_records(spark, root))
+
+
+def records_to_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Field maps stored as typed documents under a new write id (plus a sparse JSON export)."""
+    out = run_dir(spark, "records_to_docs")
+    store = DocStore(spark, f"{out}/docs")
+    typed = documents.records_to_docs(_records(spark, root))
+    store.append(typed, "records-import")
+    stored = store.read_writes("records-import")
+    stored.drop("write_id").write.json(f"{out}/sparse_json")
+    return stored.drop("write_id")
+
+
+# Writes into the document store -------------------------------------------------------
+
+def backfill_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed status converted to a document in one run, under one write id."""
+    store = DocStore(spark, f"{run_dir(spark, 'backfill_docs')}/docs")
+    stored = maintenance.backfill_docs(read_table(spark, root, "statuses"), store, "backfill-1")
+    return stored.drop("write_id")
+
+
+def compact_docs(spark: SparkSession, root: str) -> DataFrame:
+    """The document table rewritten into large files clustered by point, rows unchanged."""
+    path = f"{run_dir(spark, 'compact_docs')}/docs"
+    return maintenance.compacted_docs(maintenance.compact_docs(_docs(spark, root), path))
+
+
+# Refresh ----------------------------------------------------------------------------
+
+# Seed and fraction of the repeatable key-hash sample used by the registered refresh jobs;
+# the refresh itself defaults to an unseeded Bernoulli sample at 0.00001.
+REFRESH_SEED = 42
+REFRESH_FRACTION = 0.1
+
+
+def sample_docs(spark: SparkSession, root: str) -> DataFrame:
+    """A Bernoulli sample of stored rows at the job's fraction, unseeded."""
+    return refresh.sample_docs(_docs(spark, root))
+
+
+def refresh_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a key-hash sample of stored documents; returns the rows appended."""
+    out = run_dir(spark, "refresh_docs")
+    result = refresh.refresh_docs(_docs(spark, root), _latest(spark, root), DocStore(spark, f"{out}/docs"),
+                                  RejectStore(spark, f"{out}/rejects"), "1", REFRESH_SEED, REFRESH_FRACTION)
+    return result.refreshed.drop("write_id")
+
+
+def refresh_docs_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh in replace mode into a new document table; returns that table."""
+    out = run_dir(spark, "refresh_docs_replace")
+    table, _ = refresh.refresh_docs_replace(_docs(spark, root), _latest(spark, root), f"{out}/docs",
+                                            RejectStore(spark, f"{out}/rejects"), "1", REFRESH_SEED,
+                                            REFRESH_FRACTION)
+    return table
+
+
+def refresh_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The sampled stored rows a refresh cannot update, with the reason."""
+    return refresh.refresh_rejects(_docs(spark, root), _latest(spark, root), REFRESH_SEED, REFRESH_FRACTION)
+
+
+def refresh_records(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a key-hash sample of stored field maps; returns the maps appended."""
+    out = run_dir(spark, "refresh_records")
+    result = refresh.refresh_records(_records(spark, root), _latest(spark, root),
+                                     RecordStore(spark, f"{out}/records"),
+                                     RecordRejectStore(spark, f"{out}/rejects"), "1", REFRESH_SEED,
+                                     REFRESH_FRACTION)
+    return result.refreshed.drop("write_id")
+
+
+def refresh_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the whole store in key-hash rounds; returns each docid's first round."""
+    out = run_dir(spark, "refresh_sweep")
+    return refresh.refresh_sweep(_docs(spark, root), _latest(spark, root), DocStore(spark, f"{out}/docs"),
+                                 RejectStore(spark, f"{out}/rejects"), f"{out}/progress", "1")
+
+
+# Streams ----------------------------------------------------------------------------
+
+def _statuses_path(root: str) -> str:
+    return table_path(root, "statuses")
+
+
+def ingest_live(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed statuses into the document store; returns what was stored."""
+    out = run_dir(spark, "ingest_live")
+    store = DocStore(spark, f"{out}/docs")
+    query = ingest.ingest_live(spark, _statuses_path(root), store, f"{out}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return store.read_prefix("live-").drop("write_id")
+
+
+def ingest_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed statuses, storing each id once; returns what was stored."""
+    out = run_dir(spark, "ingest_dedup")
+    store = DocStore(spark, f"{out}/docs")
+    query = ingest.ingest_dedup(spark, _statuses_path(root), store, f"{out}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return store.read_prefix("dedup-").drop("write_id")
+
+
+def stream_top_tags_nearby(spark: SparkSession, root: str) -> DataFrame:
+    """Live top 40 hashtags near San Francisco; returns the ranking after the last batch."""
+    out = run_dir(spark, "stream_top_tags_nearby")
+    query = live.stream_top_tags_nearby(spark, _statuses_path(root), f"{out}/ranking", f"{out}/checkpoint",
+                                        available_now=True)
+    query.awaitTermination()
+    return _snapshot_or_empty(spark, f"{out}/ranking", "tag string, cnt bigint")
+
+
+def stream_place_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Live per-centre status counts; returns the counts after the last batch."""
+    out = run_dir(spark, "stream_place_counts")
+    query = live.stream_place_counts(spark, _statuses_path(root), _places(spark, root), f"{out}/counts",
+                                     f"{out}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return _snapshot_or_empty(spark, f"{out}/counts", "place_id bigint, n_rows bigint")
+
+
+def stream_hourly_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly hashtag counts of every hour closed by the watermark."""
+    out = run_dir(spark, "stream_hourly_tag_counts")
+    query = live.stream_hourly_tag_counts(spark, _statuses_path(root), f"{out}/counts", f"{out}/checkpoint",
+                                          available_now=True)
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/counts")
+
+
+def _snapshot_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    snapshot = live.read_snapshot(spark, path)
+    return snapshot if snapshot is not None else spark.createDataFrame([], schema)

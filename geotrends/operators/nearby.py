@@ -33,8 +33,15 @@ from geotrends.functions.geo import (
 BROADCAST_CELL_LIMIT = 2_000_000
 
 
+def has_point_columns(docs: DataFrame) -> bool:
+    """True when the table stores the parsed point next to the location (see compaction)."""
+    return {"lat", "lon"} <= set(docs.columns)
+
+
 def with_point(docs: DataFrame, location: str = "location") -> DataFrame:
     """Adds ``lat``/``lon`` parsed strictly from the stored location (null if not a point)."""
+    if has_point_columns(docs):
+        return docs
     point = parse_location(F.col(location))
     return docs.withColumn("lat", point["lat"]).withColumn("lon", point["lon"])
 
@@ -43,6 +50,9 @@ def near_docs(docs: DataFrame, lat0: float, lon0: float, km: float,
               location: str = "location") -> DataFrame:
     """Stored documents whose location lies within ``km`` of (lat0, lon0), inclusive."""
     box = radius_box(lat0, lon0, km)
+    if has_point_columns(docs):
+        lat, lon = F.col("lat"), F.col("lon")
+        return docs.where(box_predicate(lat, lon, box) & (haversine_km(lat, lon, lat0, lon0) <= km))
     loc = F.col(location)
     loose_lat, loose_lon = loose_lat_lon(loc)
     point = parse_location(loc)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,25 +24,6 @@ def capacity_for(error: float) -> int:
     return math.ceil(1.0 / error)
 
 
-def _trim(counts: pd.Series, capacity: int) -> pd.Series:
-    """Subtract the (capacity+1)-th largest count from every counter and drop the rest."""
-    if len(counts) <= capacity:
-        return counts
-    threshold = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - threshold
-    return counts[counts > 0]
-
-
-def summarize_partition(batches, key: str, capacity: int):
-    """Misra-Gries summary of one partition's tokens, fed batch by batch."""
-    counts = pd.Series(dtype="int64")
-    for batch in batches:
-        if len(batch) == 0:
-            continue
-        counts = _trim(counts.add(batch[key].value_counts(), fill_value=0), capacity)
-    yield pd.DataFrame({key: counts.index.astype(object), "cnt": counts.to_numpy(dtype="int64")})
-
-
 def heavy_hitters(tokens: DataFrame, key: str, error: float = 0.0005) -> DataFrame:
     """Approximate occurrence counts of the frequent values of ``key``.
 
@@ -52,6 +32,22 @@ def heavy_hitters(tokens: DataFrame, key: str, error: float = 0.0005) -> DataFra
     """
     capacity = capacity_for(error)
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("cnt", T.LongType())])
-    summaries = tokens.select(key).mapInPandas(
-        lambda batches: summarize_partition(batches, key, capacity), schema)
+
+    # Defined inside so it is shipped to the workers by value with its only import.
+    def summarize_partition(batches):
+        import pandas as pd
+
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            counts = counts.add(batch[key].value_counts(), fill_value=0)
+            if len(counts) > capacity:
+                # Misra-Gries step: subtract the (capacity+1)-th largest count, drop the rest.
+                threshold = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts - threshold
+                counts = counts[counts > 0]
+        yield pd.DataFrame({key: counts.index.astype(object), "cnt": counts.to_numpy(dtype="int64")})
+
+    summaries = tokens.select(key).mapInPandas(summarize_partition, schema)
     return summaries.groupBy(key).agg(F.sum("cnt").cast("long").alias("cnt"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotrends.functions import split_tokens
+from geotrends.functions import join_tags, split_tokens
 from geotrends.schemas import DOC_FIELDS
 
 # Hadoop's text form of a null value; the word path drops this token.
@@ -35,3 +35,8 @@ def word_tokens(df: DataFrame, fields: Sequence[str] = DOC_FIELDS, out: str = "w
     words = values.where(F.col("_value").isNotNull()).select(
         *keep, F.explode(split_tokens(F.col("_value"))).alias(out))
     return words.where(F.col(out) != F.lit(NULL_TOKEN))
+
+
+def status_tag_tokens(statuses: DataFrame, out: str = "tag", keep: Sequence[str] = ()) -> DataFrame:
+    """Tag tokens of statuses: the tag list joined by spaces, then split like stored tags."""
+    return statuses.select(*keep, F.explode(split_tokens(join_tags(F.col("hashtags")))).alias(out))

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrends.functions import split_tokens
-from geotrends.operators.nearby import docs_near_places, near_docs, valid_places
+from geotrends.operators.nearby import docs_near_places, near_docs, near_statuses, valid_places
 from geotrends.operators.ranking import count_by, top_k, top_k_per_group
 from geotrends.operators.sketches import heavy_hitters
-from geotrends.operators.tokens import NULL_TOKEN, tag_tokens, tags_of, word_tokens
+from geotrends.operators.tokens import NULL_TOKEN, status_tag_tokens, tag_tokens, tags_of, word_tokens
 from geotrends.schemas import DOC_FIELDS
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,17 @@ def top_tags_nearby(docs: DataFrame, lat: float = DEFAULT_CENTRE[0], lon: float
     return top_tags(near_docs(docs, lat, lon, km), k)
 
 
+def top_tags_nearby_statuses(statuses: DataFrame, lat: float = DEFAULT_CENTRE[0],
+                             lon: float = DEFAULT_CENTRE[1], km: float = DEFAULT_KM,
+                             k: int = DEFAULT_K) -> DataFrame:
+    """The k most frequent hashtags of landed statuses with a usable point near (lat, lon).
+
+    Read straight from the status table; the box reaches the scan as pushed filters.
+    """
+    near = near_statuses(statuses.select("hashtags", "geo"), lat, lon, km)
+    return top_k(count_by(status_tag_tokens(near), ["tag"]), "tag", k)
+
+
 def preview_lines(docs: DataFrame, n: int = 5) -> list[str]:
     """``field:value`` lines for any ``n`` documents (a bounded, partial scan)."""
     rows = (

@@ -30,6 +30,16 @@ def split(s: str) -> str:
             f" ELSE string_split(rtrim({s}, ' '), ' ') END)")
 
 
+STATUS_POINTS = """
+status_pt AS (
+  SELECT *, CASE WHEN geo IS NOT NULL AND isfinite(geo.lat) AND isfinite(geo.lon)
+                  AND geo.lat BETWEEN -90 AND 90 AND geo.lon BETWEEN -180 AND 180
+             THEN geo.lat END AS lat,
+            CASE WHEN geo IS NOT NULL AND isfinite(geo.lat) AND isfinite(geo.lon)
+                  AND geo.lat BETWEEN -90 AND 90 AND geo.lon BETWEEN -180 AND 180
+             THEN geo.lon END AS lon
+  FROM statuses)"""
+
 NEAR_SF = f"""{DOC_POINTS},
 near AS (SELECT * FROM docs_pt WHERE lat IS NOT NULL AND {haversine('lat', 'lon', '37.7749', '-122.4194')} <= 50)"""
 
@@ -104,5 +114,12 @@ FROM valid_places v LEFT JOIN place_near n ON n.place_id = v.place_id GROUP BY v
 PLACE_DOCS = f"""WITH {PLACE_NEAR}
 SELECT place_id, docid, distance_km FROM place_near"""
 
-PARSE_LOCATIONS = f"""WITH {DOC_POINTS}
-SELECT docid, location, lat, lon FROM docs_pt WHERE location IS NOT NULL"""
+TOP_TAGS_NEARBY_STATUSES = f"""WITH {STATUS_POINTS},
+near AS (SELECT * FROM status_pt WHERE lat IS NOT NULL AND {haversine('lat', 'lon', '37.7749', '-122.4194')} <= 50),
+tags AS (SELECT unnest({split("coalesce(array_to_string(hashtags, ' '), '')")}) AS tag FROM near)
+SELECT tag, count(*) AS cnt FROM tags GROUP BY tag ORDER BY cnt DESC, tag LIMIT 40"""
+
+STATUS_PLACE_COUNTS = f"""WITH {STATUS_POINTS},{VALID_PLACES}
+SELECT p.place_id, count(*) AS n_rows
+FROM status_pt s JOIN valid_places p ON {haversine('s.lat', 's.lon', 'p.plat', 'p.plon')} <= p.km
+WHERE s.lat IS NOT NULL GROUP BY p.place_id"""

@@ -12,7 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.schemas import DOC_FIELDS, DOCS
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from geotrends.schemas import DOCS, FIELD_MAP
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,24 +27,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-class DocStore:
-    """The stored document table, one partition per write id."""
+class WriteStore:
+    """A Parquet table with one partition per write id; subclasses fix the columns."""
+
+    schema: StructType = DOCS
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def create(self) -> DocStore:
+    @property
+    def columns(self) -> list[str]:
+        return [f for f in self.schema.fieldNames() if f != "write_id"]
+
+    def create(self) -> WriteStore:
         """Declare the empty table (a no-op when it already exists)."""
-        empty = self.spark.createDataFrame([], DOCS)
+        empty = self.spark.createDataFrame([], self.schema)
         empty.write.mode("ignore").partitionBy("write_id").parquet(self.path)
         return self
 
-    def append(self, docs: DataFrame, write_id: str, max_records_per_file: int | None = None) -> str:
-        """Store ``docs`` under ``write_id``, replacing only that write id's rows."""
-        if not write_id or "/" in write_id or "=" in write_id:
-            raise ValueError(f"bad write id {write_id!r}")
-        out = docs.select(*DOC_FIELDS).withColumn("write_id", F.lit(write_id))
+    def append(self, rows: DataFrame, write_id: str | None = None,
+               max_records_per_file: int | None = None) -> str | None:
+        """Store ``rows`` under ``write_id``, replacing only that write id's rows.
+
+        Without ``write_id`` the rows must carry their own ``write_id`` column; every
+        write id present is then replaced in one job.
+        """
+        if write_id is not None:
+            if not write_id or "/" in write_id or "=" in write_id:
+                raise ValueError(f"bad write id {write_id!r}")
+            out = rows.select(*self.columns).withColumn("write_id", F.lit(write_id))
+        else:
+            out = rows.select(*self.columns, "write_id")
         writer = (out.write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic")
                   .partitionBy("write_id"))
@@ -54,9 +70,9 @@ class DocStore:
     def read(self) -> DataFrame:
         """Every stored row with its write id (empty before the first write)."""
         try:
-            return self.spark.read.schema(DOCS).parquet(self.path)
+            return self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], DOCS)
+            return self.spark.createDataFrame([], self.schema)
 
     def read_writes(self, *write_ids: str) -> DataFrame:
         """Rows of the given write ids; the partition filter prunes the rest."""
@@ -65,3 +81,36 @@ class DocStore:
     def read_prefix(self, prefix: str) -> DataFrame:
         """Rows of every write id that starts with ``prefix``."""
         return self.read().where(F.col("write_id").startswith(prefix))
+
+
+class DocStore(WriteStore):
+    """The stored document table: docid, message, hashTags, location, write_id."""
+
+    schema = DOCS
+
+
+class RecordStore(WriteStore):
+    """Stored field maps, as written through the untyped interface."""
+
+    schema = StructType(FIELD_MAP.fields + [StructField("write_id", StringType())])
+
+
+class RejectStore(WriteStore):
+    """Rows a refresh could not update: the stored key and the reason."""
+
+    schema = StructType([StructField("docid", StringType()), StructField("reason", StringType()),
+                         StructField("write_id", StringType())])
+
+
+class RecordRejectStore(WriteStore):
+    """Field maps a refresh could not update: the store key and the reason."""
+
+    schema = StructType([StructField("doc_key", StringType()), StructField("reason", StringType()),
+                         StructField("write_id", StringType())])
+
+
+class StatusRejectStore(WriteStore):
+    """Statuses held back by a check: id, received_at and the reason."""
+
+    schema = StructType([StructField("id", LongType()), StructField("received_at", TimestampType()),
+                         StructField("reason", StringType()), StructField("write_id", StringType())])
