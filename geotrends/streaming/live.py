@@ -28,13 +28,19 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot (older than ``before`` when given), without bookkeeping columns."""
+    """The newest snapshot, without bookkeeping columns.
+
+    With ``before``, only the slot that batch ``before`` does not write is read: the
+    snapshot of the batch just before it, which that batch may safely read while it
+    overwrites its own slot.
+    """
     try:
-        snaps = spark.read.parquet(path)
+        if before is None:
+            snaps = spark.read.parquet(path)
+        else:
+            snaps = spark.read.parquet(f"{path}/slot={(before - 1) % 2}").where(F.col("batch_id") < before)
     except AnalysisException:
         return None
-    if before is not None:
-        snaps = snaps.where(F.col("batch_id") < before)
     newest = snaps.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
