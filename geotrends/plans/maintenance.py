@@ -41,7 +41,7 @@ def compact_docs(docs: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_P
 
     Rows are copied unchanged (the same multiset, write_id kept as a plain column so
     thousands of one-batch partitions collapse). With ``cluster_by_point`` the rows are
-    range-partitioned and sorted by grid cell and the parsed point, and the parsed
+    range-partitioned and sorted by grid cell, the parsed point and a row hash, and the parsed
     ``lat``/``lon`` are stored next to them: each file then covers a small area and a
     radius scan's box predicates skip whole files and row groups through Parquet
     statistics. Never writes in place: ``path`` must be a new location.
@@ -54,8 +54,11 @@ def compact_docs(docs: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_P
     if cluster_by_point:
         point = parse_location(F.col("location"))
         out = out.withColumn("lat", point["lat"]).withColumn("lon", point["lon"])
-        out = (out.repartitionByRange(n_files, point_cell(F.col("lat"), F.col("lon")), "lat", "lon")
-               .sortWithinPartitions(point_cell(F.col("lat"), F.col("lon")), "lat", "lon"))
+        # The row hash as last key lets range bounds fall inside a hot point, so one
+        # point holding a large share of the rows is split over several tasks and files.
+        keys = [point_cell(F.col("lat"), F.col("lon")), F.col("lat"), F.col("lon"),
+                F.xxhash64(*DOCS.fieldNames())]
+        out = out.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
     else:
         out = out.repartition(n_files)
     out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)

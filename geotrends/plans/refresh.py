@@ -151,16 +151,29 @@ def refresh_records(records: DataFrame, latest: DataFrame, store: RecordStore,
 
 # Sweep -------------------------------------------------------------------------------
 
-def first_round(docid, fraction: float, max_rounds: int):
+# Rounds tried one by one in generated code before the loop over the remaining ones;
+# 40 rounds at a tenth settle all but 1.5% of the keys.
+UNROLLED_ROUNDS = 40
+
+
+def first_round(docid, fraction: float, max_rounds: int, unrolled: int = UNROLLED_ROUNDS):
     """The first round r in 1..max_rounds whose key-hash sample (seed r) takes ``docid``.
 
-    Evaluated per key; later rounds are skipped once a round has taken it, so a key
-    costs about 1/fraction hashes on average.
+    The first ``unrolled`` rounds are CASE WHEN branches, tried in order and compiled
+    with the stage; evaluation stops at the first round that takes the key. Keys no
+    early round takes go through a loop over the remaining rounds that stops hashing
+    once a round has taken the key. A key costs about 1/fraction hashes on average.
     """
-    rounds = F.sequence(F.lit(1), F.lit(max_rounds))
-    return F.aggregate(
-        rounds, F.lit(None).cast("int"),
+    head = None
+    for r in range(1, min(unrolled, max_rounds) + 1):
+        hit = key_hash_sampled(docid, r, fraction)
+        head = F.when(hit, F.lit(r)) if head is None else head.when(hit, F.lit(r))
+    if max_rounds <= unrolled:
+        return head
+    rest = F.aggregate(
+        F.sequence(F.lit(unrolled + 1), F.lit(max_rounds)), F.lit(None).cast("int"),
         lambda acc, r: F.when(acc.isNull() & key_hash_sampled(docid, r, fraction), r).otherwise(acc))
+    return F.coalesce(head, rest)
 
 
 def sweep_schedule(docs: DataFrame, fraction: float = 0.1, max_rounds: int = 200) -> DataFrame:
@@ -180,40 +193,58 @@ def _done_rounds(spark, progress_path: str) -> set[int]:
         return set()
 
 
+def _chunks(rounds: list[int], rows_per_round: dict[int, int], target_rows: int) -> list[list[int]]:
+    """Consecutive rounds grouped so each group refreshes about ``target_rows`` rows."""
+    chunks, current, size = [], [], 0
+    for r in rounds:
+        current.append(r)
+        size += rows_per_round.get(r, 0)
+        if size >= target_rows:
+            chunks.append(current)
+            current, size = [], 0
+    if current:
+        chunks.append(current)
+    return chunks
+
+
 def refresh_sweep(docs: DataFrame, latest: DataFrame, store: DocStore, reject_store: RejectStore,
                   progress_path: str, run_id: str, fraction: float = 0.1, max_rounds: int = 200,
-                  rounds_per_job: int = 25) -> DataFrame:
+                  rows_per_job: int = 50_000_000) -> DataFrame:
     """Refresh the whole store in rounds of key-hash samples, seed r in round r.
 
     Round r refreshes the rows whose docid round r samples first; rows written by the
-    sweep itself are never input. Each row's round is a function of its docid, so
-    ``rounds_per_job`` rounds run as one Spark job that writes every round under its
-    own write id ``sweep-<run_id>-r<r>``. Finished rounds are recorded at
+    sweep itself are never input. A row's round is a function of its docid, computed
+    once per row, so consecutive rounds run together in Spark jobs of about
+    ``rows_per_job`` rows (sampled rows shrink by a tenth per round), each writing every
+    round under its own write id ``sweep-<run_id>-r<r>``. Finished rounds are recorded at
     ``progress_path``; a restarted sweep skips them and continues at the first
     unfinished one. Returns the schedule (docid, first_round).
     """
     spark = docs.sparkSession
     prefix = f"sweep-{run_id}-r"
     docs_in = docs.where(~F.col("write_id").startswith(F.lit(f"sweep-{run_id}-")))
-    schedule = sweep_schedule(docs_in, fraction, max_rounds).checkpoint(eager=True)
-    stats = schedule.agg(F.max("first_round").alias("last"),
-                         F.count(F.when(F.col("first_round").isNull(), 1)).alias("never")).first()
-    last_round = max_rounds if (stats.never or stats.last is None) else stats.last
-    done = _done_rounds(spark, progress_path)
-    todo = [r for r in range(1, last_round + 1) if r not in done]
-    rows = docs_in.withColumn("_round", first_round(F.col("docid"), fraction, max_rounds))
-    for start in range(0, len(todo), rounds_per_job):
-        chunk = todo[start:start + rounds_per_job]
-        part = rows.where(F.col("_round").isin(chunk)).persist(StorageLevel.MEMORY_AND_DISK)
-        looked_up = lookup_current(part, latest, F.col("docid")).withColumn(
-            "write_id", F.concat(F.lit(prefix), F.col("_round").cast("string"))).persist(
-                StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.append(refreshed_docs(looked_up, keep=["write_id"]))
-            reject_store.append(rejects(looked_up, keep=["write_id"]))
-        finally:
-            looked_up.unpersist()
-            part.unpersist()
-        spark.createDataFrame([(r,) for r in chunk], "round int").write.mode("append").parquet(progress_path)
-        log.info("sweep %s finished rounds %d..%d", run_id, chunk[0], chunk[-1])
-    return schedule
+    rows = docs_in.withColumn("_round", first_round(F.col("docid"), fraction, max_rounds)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most max_rounds + 1 small rows reach the driver.
+        per_round = {r["_round"]: r["count"] for r in rows.groupBy("_round").count().collect()}
+        never = per_round.pop(None, 0)
+        last_round = max_rounds if (never or not per_round) else max(per_round)
+        done = _done_rounds(spark, progress_path)
+        todo = [r for r in range(1, last_round + 1) if r not in done]
+        for chunk in _chunks(todo, per_round, max(1, rows_per_job)):
+            part = rows.where(F.col("_round").isin(chunk))
+            looked_up = lookup_current(part, latest, F.col("docid")).withColumn(
+                "write_id", F.concat(F.lit(prefix), F.col("_round").cast("string"))).persist(
+                    StorageLevel.MEMORY_AND_DISK)
+            try:
+                store.append(refreshed_docs(looked_up, keep=["write_id"]))
+                reject_store.append(rejects(looked_up, keep=["write_id"]))
+            finally:
+                looked_up.unpersist()
+            spark.createDataFrame([(r,) for r in chunk], "round int").write.mode("append").parquet(progress_path)
+            log.info("sweep %s finished rounds %d..%d", run_id, chunk[0], chunk[-1])
+        schedule = rows.groupBy("docid").agg(F.min("_round").cast("int").alias("first_round"))
+        return schedule.checkpoint(eager=True)
+    finally:
+        rows.unpersist()

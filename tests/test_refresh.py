@@ -77,9 +77,9 @@ def test_sweep_resumes_after_the_last_finished_round(spark, tables):
     docs, latest, _ = tables
     out = fresh("sweep")
     store, rejects = DocStore(spark, f"{out}/docs"), RejectStore(spark, f"{out}/rej")
-    schedule = refresh.refresh_sweep(docs, latest, store, rejects, f"{out}/progress", "s", rounds_per_job=40)
+    schedule = refresh.refresh_sweep(docs, latest, store, rejects, f"{out}/progress", "s", rows_per_job=1000)
     written = store.read().count() + rejects.read().count()
-    again = refresh.refresh_sweep(docs, latest, store, rejects, f"{out}/progress", "s", rounds_per_job=40)
+    again = refresh.refresh_sweep(docs, latest, store, rejects, f"{out}/progress", "s", rows_per_job=1000)
     assert store.read().count() + rejects.read().count() == written
     assert schedule.count() == docs.select("docid").distinct().count() == again.count()
     sampled_rows = docs.join(schedule.where(F.col("first_round").isNotNull()), "docid").count()
