@@ -16,12 +16,13 @@ from geotrends.functions.geo import (
 )
 from geotrends.functions.ids import format_id, parse_id
 from geotrends.functions.sampling import key_hash_sampled
-from geotrends.functions.text import join_tags, split_tokens
+from geotrends.functions.text import field_or_default, join_tags, split_tokens
 
 __all__ = [
     "EARTH_RADIUS_KM",
     "Box",
     "box_predicate",
+    "field_or_default",
     "format_id",
     "format_location",
     "haversine_km",

@@ -26,3 +26,9 @@ def join_tags(tags: Column) -> Column:
     Case, repeats and empty strings are kept as they are.
     """
     return F.coalesce(F.array_join(tags, " "), F.lit(""))
+
+
+def field_or_default(fields: Column, key: str, default: str | None = "") -> Column:
+    """The value under ``key`` in a field map, or ``default`` when absent or null."""
+    value = F.try_element_at(fields, F.lit(key))
+    return value if default is None else F.coalesce(value, F.lit(default))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotrends.functions import format_id, format_location, join_tags
+from geotrends.functions import field_or_default, format_id, format_location, join_tags
 from geotrends.schemas import DOC_FIELDS
 
 
@@ -66,10 +66,10 @@ def records_to_docs(records: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     return records.select(
-        F.try_element_at(fields, F.lit("docid")).alias("docid"),
-        F.try_element_at(fields, F.lit("message")).alias("message"),
-        F.coalesce(F.try_element_at(fields, F.lit("hashTags")), F.lit("")).alias("hashTags"),
-        F.try_element_at(fields, F.lit("location")).alias("location"),
+        field_or_default(fields, "docid", None).alias("docid"),
+        field_or_default(fields, "message", None).alias("message"),
+        field_or_default(fields, "hashTags", "").alias("hashTags"),
+        field_or_default(fields, "location", None).alias("location"),
     )
 
 

@@ -47,8 +47,13 @@ def with_point(docs: DataFrame, location: str = "location") -> DataFrame:
 
 
 def near_docs(docs: DataFrame, lat0: float, lon0: float, km: float,
-              location: str = "location") -> DataFrame:
-    """Stored documents whose location lies within ``km`` of (lat0, lon0), inclusive."""
+              location: str = "location", query: Column | None = None) -> DataFrame:
+    """Stored documents whose location lies within ``km`` of (lat0, lon0), inclusive.
+
+    ``query`` is an extra predicate under the radius filter; the default matches all.
+    """
+    if query is not None:
+        docs = docs.where(query)
     box = radius_box(lat0, lon0, km)
     if has_point_columns(docs):
         lat, lon = F.col("lat"), F.col("lon")

@@ -18,9 +18,14 @@ def tags_of(hashtags: Column) -> Column:
 
 
 def tag_tokens(df: DataFrame, column: str = "hashTags", out: str = "tag",
-               keep: Sequence[str] = ()) -> DataFrame:
-    """One row per hashtag occurrence; '' and '(null)' tokens are kept and counted."""
-    return df.select(*keep, F.explode(tags_of(F.col(column))).alias(out))
+               keep: Sequence[str] = (), drop_empty: bool = False) -> DataFrame:
+    """One row per hashtag occurrence; '' and '(null)' tokens are kept and counted.
+
+    A document without hashtags stores '' and so yields one empty tag, which often
+    ranks first; ``drop_empty`` leaves empty tags out.
+    """
+    tags = df.select(*keep, F.explode(tags_of(F.col(column))).alias(out))
+    return tags.where(F.col(out) != F.lit("")) if drop_empty else tags
 
 
 def word_tokens(df: DataFrame, fields: Sequence[str] = DOC_FIELDS, out: str = "word",

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrends.functions import parse_id
+from geotrends.functions import field_or_default, parse_id
 from geotrends.functions.sampling import key_hash_sampled
 from geotrends.operators.refresh import (
     BROADCAST_KEYS_LIMIT,
@@ -133,7 +133,7 @@ def refresh_records(records: DataFrame, latest: DataFrame, store: RecordStore,
     current status, append refreshed maps once; rejects keep the store's doc_key."""
     write_id = f"refresh-{run_id}"
     records_in = records.where(F.col("write_id") != F.lit(write_id)) if "write_id" in records.columns else records
-    docid = F.coalesce(F.try_element_at(F.col("fields"), F.lit("docid")), F.lit(""))
+    docid = field_or_default(F.col("fields"), "docid", "")
     keyed = records_in.withColumn("docid", docid)
     sampled = _sample(keyed, F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
     looked_up = lookup_current(sampled, latest, F.col("docid")).persist(StorageLevel.MEMORY_AND_DISK)

@@ -32,9 +32,9 @@ WORDS_SECTION = "top words"
 BARE_WORDS_SECTION = "top NC"
 
 
-def tag_counts(docs: DataFrame) -> DataFrame:
-    """Full hashtag histogram: (tag, cnt)."""
-    return count_by(tag_tokens(docs), ["tag"])
+def tag_counts(docs: DataFrame, drop_empty: bool = False) -> DataFrame:
+    """Full hashtag histogram: (tag, cnt); ``drop_empty`` leaves out the empty tag."""
+    return count_by(tag_tokens(docs, drop_empty=drop_empty), ["tag"])
 
 
 def word_counts(docs: DataFrame, fields=DOC_FIELDS) -> DataFrame:
@@ -47,9 +47,9 @@ def tag_string_counts(docs: DataFrame) -> DataFrame:
     return count_by(docs.select(F.coalesce(F.col("hashTags"), F.lit("")).alias("hashTags")), ["hashTags"])
 
 
-def top_tags(docs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def top_tags(docs: DataFrame, k: int = DEFAULT_K, drop_empty: bool = False) -> DataFrame:
     """The k most frequent hashtags: (tag, cnt)."""
-    return top_k(tag_counts(docs), "tag", k)
+    return top_k(tag_counts(docs, drop_empty), "tag", k)
 
 
 def top_words(docs: DataFrame, k: int = DEFAULT_K, fields=DOC_FIELDS) -> DataFrame:

@@ -104,3 +104,10 @@ def test_null_hashtags_count_as_empty_tag(spark):
 def test_preview_lines(docs):
     lines = reports.preview_lines(docs.where(F.col("docid") == "3"), 5)
     assert sorted(lines) == ["docid:3", "hashTags:spark", "message:no place"]
+
+
+def test_drop_empty_and_extra_predicate(docs):
+    near = near_docs(docs, 37.7749, -122.4194, 50, query=F.col("message").contains("hello"))
+    assert ids(near) == ["1", "2"]
+    tags = [(r.tag, r.cnt) for r in reports.top_tags(near, drop_empty=True).collect()]
+    assert tags == [("data", 1), ("spark", 1)]
