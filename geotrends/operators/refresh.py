@@ -41,24 +41,26 @@ def lookup_current(sampled: DataFrame, latest: DataFrame, docid: Column,
                    broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
     """Each sampled row with its parsed ``_id``, the current document and an ``outcome``.
 
-    ``sampled`` must be cheap to evaluate twice (persisted or a narrow scan): its
-    distinct ids are counted, and when they are few the current statuses are first
-    narrowed by a broadcast semi-join on them. ``outcome`` is 'refreshed',
-    'invalid_id' or 'not_found'. Copies of a docid stay copies.
+    ``sampled`` must be cheap to evaluate more than once (persisted or a narrow scan):
+    its distinct ids are counted, and when they are few the current statuses are first
+    narrowed by a broadcast semi-join on them. Rows whose docid is not an id never enter
+    the join (a null key would send them all to one shuffle partition) and come out as
+    'invalid_id'; the others come out 'refreshed' or 'not_found'. Copies stay copies.
     """
     keyed = sampled.withColumn("_id", parse_id(docid))
+    valid = keyed.where(F.col("_id").isNotNull())
     current = current_statuses(latest)
-    ids = keyed.select("_id").where(F.col("_id").isNotNull()).distinct()
+    ids = valid.select("_id").distinct()
     if ids.count() <= broadcast_keys_limit:
         current = current.join(F.broadcast(ids), current["_cur_id"] == ids["_id"], "left_semi")
     current = current.withColumnsRenamed({
         "docid": "_cur_docid", "message": "_cur_message", "hashTags": "_cur_hashTags",
         "location": "_cur_location"})
-    joined = keyed.join(current, keyed["_id"] == current["_cur_id"], "left")
-    outcome = (F.when(F.col("_id").isNull(), F.lit(INVALID_ID))
-               .when(F.col("_cur_id").isNull(), F.lit(NOT_FOUND))
-               .otherwise(F.lit("refreshed")))
-    return joined.withColumn("outcome", outcome)
+    joined = valid.join(current, valid["_id"] == current["_cur_id"], "left")
+    found = joined.withColumn("outcome", F.when(F.col("_cur_id").isNull(), F.lit(NOT_FOUND))
+                              .otherwise(F.lit("refreshed")))
+    invalid = keyed.where(F.col("_id").isNull()).withColumn("outcome", F.lit(INVALID_ID))
+    return found.unionByName(invalid, allowMissingColumns=True)
 
 
 def refreshed_docs(looked_up: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:

@@ -114,7 +114,10 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
         if hit_ids.count() <= BROADCAST_KEYS_LIMIT:
             hit_ids = F.broadcast(hit_ids)
         keyed = docs_in.withColumn("_id", parse_id(F.col("docid")))
-        kept = keyed.join(hit_ids, keyed["_id"] == hit_ids["hit_id"], "left_anti").select(*DOCS.fieldNames())
+        # Rows without a valid id are kept as they are and stay out of the join.
+        with_id = keyed.where(F.col("_id").isNotNull())
+        kept = (with_id.join(hit_ids, with_id["_id"] == hit_ids["hit_id"], "left_anti")
+                .unionByName(keyed.where(F.col("_id").isNull())).select(*DOCS.fieldNames()))
         fresh = hits.select("docid", "message", "hashTags", "location", F.lit(write_id).alias("write_id"))
         kept.unionByName(fresh).write.mode("errorifexists").parquet(path)
         reject_store.append(rejects(looked_up), write_id)
