@@ -145,6 +145,11 @@ def top_tags_nearby_statuses(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_tags_nearby_statuses(read_table(spark, root, "statuses"))
 
 
+def tag_trends_per_place(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid centre and posting day, the 10 hashtags that rose most over the day before."""
+    return reports.tag_trends_per_place(read_table(spark, root, "statuses"), _places(spark, root))
+
+
 # Data checks ------------------------------------------------------------------------
 
 def validate_places(spark: SparkSession, root: str) -> DataFrame:

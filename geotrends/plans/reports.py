@@ -10,11 +10,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrends.functions import split_tokens
-from geotrends.operators.nearby import docs_near_places, near_docs, near_statuses, valid_places
+from geotrends.operators.nearby import (
+    docs_near_places,
+    near_docs,
+    near_statuses,
+    statuses_near_places,
+    valid_places,
+)
 from geotrends.operators.ranking import count_by, top_k, top_k_per_group
 from geotrends.operators.sketches import heavy_hitters
 from geotrends.operators.tokens import NULL_TOKEN, status_tag_tokens, tag_tokens, tags_of, word_tokens
@@ -195,3 +201,22 @@ def approx_distinct_tags_per_place(docs: DataFrame, places: DataFrame, rsd: floa
         .join(estimates, "place_id", "left")
         .select("place_id", F.coalesce("n_tags", F.lit(0)).cast("long").alias("n_tags"))
     )
+
+
+def tag_trends_per_place(statuses: DataFrame, places: DataFrame, k: int = 10) -> DataFrame:
+    """Rising hashtags: per valid centre and UTC posting day, the k tags whose count grew most.
+
+    Counts are tag occurrences of the statuses posted that day within the centre's
+    radius (redeliveries count again); ``prev_cnt`` is the count on the calendar day
+    before (0 when the tag was not used), ``change`` the difference. Ranked by change
+    descending, then tag. Output: (place_id, day, rank, tag, cnt, prev_cnt, change).
+    """
+    near = statuses_near_places(statuses.select("created_at", "hashtags", "geo"), places)
+    tags = status_tag_tokens(near.withColumn("day", F.to_date("created_at")), keep=["place_id", "day"])
+    daily = count_by(tags, ["place_id", "day", "tag"])
+    before = daily.select("place_id", F.date_add("day", 1).alias("day"), "tag", F.col("cnt").alias("prev_cnt"))
+    joined = daily.join(before, ["place_id", "day", "tag"], "left").withColumn(
+        "prev_cnt", F.coalesce("prev_cnt", F.lit(0))).withColumn("change", F.col("cnt") - F.col("prev_cnt"))
+    window = Window.partitionBy("place_id", "day").orderBy(F.col("change").desc(), F.col("tag").asc())
+    ranked = joined.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+    return ranked.select("place_id", "day", F.col("rank").cast("int"), "tag", "cnt", "prev_cnt", "change")

@@ -123,3 +123,18 @@ STATUS_PLACE_COUNTS = f"""WITH {STATUS_POINTS},{VALID_PLACES}
 SELECT p.place_id, count(*) AS n_rows
 FROM status_pt s JOIN valid_places p ON {haversine('s.lat', 's.lon', 'p.plat', 'p.plon')} <= p.km
 WHERE s.lat IS NOT NULL GROUP BY p.place_id"""
+
+TAG_TRENDS_PER_PLACE = f"""WITH {STATUS_POINTS},{VALID_PLACES},
+near AS (
+  SELECT p.place_id, CAST(s.created_at AT TIME ZONE 'UTC' AS DATE) AS day, s.hashtags
+  FROM status_pt s JOIN valid_places p ON {haversine('s.lat', 's.lon', 'p.plat', 'p.plon')} <= p.km
+  WHERE s.lat IS NOT NULL),
+tags AS (SELECT place_id, day, unnest({split("coalesce(array_to_string(hashtags, ' '), '')")}) AS tag FROM near),
+daily AS (SELECT place_id, day, tag, count(*) AS cnt FROM tags GROUP BY ALL),
+joined AS (
+  SELECT d.place_id, d.day, d.tag, d.cnt, coalesce(b.cnt, 0) AS prev_cnt, d.cnt - coalesce(b.cnt, 0) AS change
+  FROM daily d LEFT JOIN daily b ON b.place_id = d.place_id AND b.tag = d.tag AND b.day = d.day - INTERVAL 1 DAY),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY place_id, day ORDER BY change DESC, tag) AS INTEGER) AS rank
+  FROM joined)
+SELECT place_id, day, rank, tag, cnt, prev_cnt, change FROM ranked WHERE rank <= 10"""

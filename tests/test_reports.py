@@ -18,6 +18,8 @@ CASES = [
     ("top_words_per_place", sql.TOP_WORDS_PER_PLACE, False),
     ("nearby_counts_per_place", sql.NEARBY_COUNTS_PER_PLACE, False),
     ("place_docs", sql.PLACE_DOCS, False),
+    ("tag_trends_per_place", sql.TAG_TRENDS_PER_PLACE, False),
+    ("top_tags_nearby_statuses", sql.TOP_TAGS_NEARBY_STATUSES, True),
 ]
 
 
