@@ -13,9 +13,8 @@ from geotrends.operators.nearby import point_cell
 from geotrends.schemas import DOC_FIELDS, DOCS
 from geotrends.sources.tables import DocStore
 
-# Rows per output file of a compaction unless told otherwise (about 128 MB of short
-# documents).
-DEFAULT_ROWS_PER_FILE = 1_000_000
+# Target size of a compacted file.
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
 def backfill_docs(statuses: DataFrame, store: DocStore, write_id: str) -> DataFrame:
@@ -35,20 +34,35 @@ def parse_locations(docs: DataFrame) -> DataFrame:
         "docid", "location", point["lat"].alias("lat"), point["lon"].alias("lon"))
 
 
-def compact_docs(docs: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-                 cluster_by_point: bool = True) -> DataFrame:
-    """Rewrite the document table into files of about ``rows_per_file`` rows at ``path``.
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files behind ``df``, read as file metadata (no content)."""
+    files = df.inputFiles()
+    if not files:
+        return 0
+    lengths = df.sparkSession.read.format("binaryFile").load(files).select("length")
+    return int(lengths.agg(F.sum("length")).first()[0] or 0)
 
-    Rows are copied unchanged (the same multiset, write_id kept as a plain column so
-    thousands of one-batch partitions collapse). With ``cluster_by_point`` the rows are
+
+def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FILE_BYTES,
+                 rows_per_file: int | None = None, cluster_by_point: bool = True) -> DataFrame:
+    """Rewrite the document table into files of about ``target_file_bytes`` at ``path``.
+
+    The rows per file follow from the input's bytes per row, unless ``rows_per_file`` is
+    given. Rows are copied unchanged (the same multiset, write_id kept as a plain column
+    so thousands of one-batch partitions collapse). With ``cluster_by_point`` the rows are
     range-partitioned and sorted by grid cell, the parsed point and a row hash, and the parsed
     ``lat``/``lon`` are stored next to them: each file then covers a small area and a
     radius scan's box predicates skip whole files and row groups through Parquet
     statistics. Never writes in place: ``path`` must be a new location.
     """
+    n_rows = docs.count()
+    if rows_per_file is None:
+        if target_file_bytes <= 0:
+            raise ValueError("target_file_bytes must be positive")
+        bytes_per_row = max(1.0, input_bytes(docs) / max(1, n_rows))
+        rows_per_file = max(1, int(target_file_bytes / bytes_per_row))
     if rows_per_file <= 0:
         raise ValueError("rows_per_file must be positive")
-    n_rows = docs.count()
     n_files = max(1, math.ceil(n_rows / rows_per_file))
     out = docs.select(*DOCS.fieldNames())
     if cluster_by_point:

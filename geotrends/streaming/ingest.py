@@ -10,7 +10,6 @@ stream name because batch ids restart at 0.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +21,16 @@ from geotrends.schemas import DOC_FIELDS
 from geotrends.sources.streams import read_status_stream
 from geotrends.sources.tables import DocStore
 
-log = logging.getLogger(__name__)
-
 DEFAULT_INTERVAL = "1 second"
 PREVIEW_ROWS = 10
 
 
 def log_preview(batch: DataFrame, batch_id: int, n: int = PREVIEW_ROWS) -> None:
-    """Log the first ``n`` documents of a micro-batch (a bounded read of the batch)."""
-    for row in batch.limit(n).collect():
-        log.info("batch %d: %s", batch_id, row.asDict())
+    """Print the first ``n`` documents of a micro-batch (a bounded read of the batch)."""
+    rows = batch.limit(n).collect()
+    print(f"-- batch {batch_id}: first {len(rows)} documents")
+    for row in rows:
+        print(row.asDict())
 
 
 def start_stream(frame: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
