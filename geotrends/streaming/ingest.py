@@ -64,39 +64,36 @@ def ingest_live(spark: SparkSession, source: str, store: DocStore, checkpoint: s
 # De-duplicating ingest ---------------------------------------------------------------
 
 def first_copies(statuses: DataFrame) -> DataFrame:
-    """Per status id: the preferred copy so far and the first and last batch that saw it.
-
-    A streaming aggregation keyed by id keeps ``min(struct(received_at, message,
-    hashTags, location))`` (earliest received_at, then the least texts in code-point
-    order, nulls first) and the batch timestamps of its first and latest appearance. In
-    update mode a micro-batch emits the ids it touched; those whose first and latest
-    batch are the same appeared for the first time, and their preferred copy is the
-    best one of that batch. The aggregation runs on the JVM with partial aggregation
-    before the shuffle; state is kept in the checkpoint (use the RocksDB state store
-    provider for large id sets).
+    """One document per status id over the whole stream: the preferred copy of the first
+    micro-batch that holds the id.
+
+    Two stateful steps, both on the JVM:
+
+    1. An aggregation keyed by (id, batch time) keeps ``min(struct(received_at,
+       message, hashTags, location))``: the earliest received_at, then the least texts
+       in code-point order, nulls first. A zero-delay watermark on the batch time closes
+       each batch's groups at the next batch, so this state never outgrows one batch.
+    2. ``dropDuplicates("id")`` then passes the first row of every id and remembers
+       only the ids (kept in the checkpoint across restarts).
+
+    Rows come out one trigger after they land; the final no-data batch of a run flushes
+    the last ones.
     """
     cols = document_columns(F.col("id"), F.col("text"), F.col("hashtags"), F.col("geo"))
     copy = F.struct(F.col("received_at"), *cols[1:], cols[0])
     stamped = statuses.select("id", copy.alias("copy"), F.current_timestamp().alias("batch_time"))
-    return stamped.groupBy("id").agg(
-        F.min("copy").alias("best"), F.min("batch_time").alias("first_seen"),
-        F.max("batch_time").alias("last_seen"))
-
-
-def new_documents(touched: DataFrame) -> DataFrame:
-    """Documents of the ids a micro-batch saw for the first time."""
-    return touched.where(F.col("first_seen") == F.col("last_seen")).select(
-        *[F.col(f"best.{name}").alias(name) for name in DOC_FIELDS])
+    per_batch = (stamped.withWatermark("batch_time", "0 seconds")
+                 .groupBy("id", "batch_time").agg(F.min("copy").alias("best")))
+    return per_batch.dropDuplicates(["id"]).select(*[F.col(f"best.{name}").alias(name) for name in DOC_FIELDS])
 
 
 def ingest_dedup(spark: SparkSession, source: str, store: DocStore, checkpoint: str,
                  stream_name: str = "dedup", interval: str = DEFAULT_INTERVAL,
                  available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Live ingest that stores each status id once, across micro-batches and restarts."""
-    touched = first_copies(read_status_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    docs = first_copies(read_status_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append(new_documents(batch), f"{stream_name}-{batch_id}")
+        store.append(batch, f"{stream_name}-{batch_id}")
 
-    return start_stream(touched, handle, checkpoint, f"ingest-{stream_name}", interval, available_now,
-                        output_mode="update")
+    return start_stream(docs, handle, checkpoint, f"ingest-{stream_name}", interval, available_now)
