@@ -58,7 +58,10 @@ class WriteStore:
                 raise ValueError(f"bad write id {write_id!r}")
             out = rows.select(*self.columns).withColumn("write_id", F.lit(write_id))
         else:
+            # Rows of many write ids: range-partition by write id (a row hash splits a
+            # large one) so each task writes few partition folders, not one per write id.
             out = rows.select(*self.columns, "write_id")
+            out = out.repartitionByRange("write_id", F.xxhash64(*self.columns))
         writer = (out.write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic")
                   .partitionBy("write_id"))
