@@ -1,4 +1,4 @@
-"""Column helpers on hand-made edge cases."""
+"""Column helpers on hand-made edge cases (all inputs are made up for the test)."""
 
 import math
 
