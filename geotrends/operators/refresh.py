@@ -42,16 +42,17 @@ def lookup_current(sampled: DataFrame, latest: DataFrame, docid: Column,
     """Each sampled row with its parsed ``_id``, the current document and an ``outcome``.
 
     ``sampled`` must be cheap to evaluate more than once (persisted or a narrow scan):
-    its distinct ids are counted, and when they are few the current statuses are first
-    narrowed by a broadcast semi-join on them. Rows whose docid is not an id never enter
+    its rows with an id are counted (a bound on the distinct ids, without a shuffle),
+    and when they are few the current statuses are first narrowed by a broadcast
+    semi-join on the distinct ids. Rows whose docid is not an id never enter
     the join (a null key would send them all to one shuffle partition) and come out as
     'invalid_id'; the others come out 'refreshed' or 'not_found'. Copies stay copies.
     """
     keyed = sampled.withColumn("_id", parse_id(docid))
     valid = keyed.where(F.col("_id").isNotNull())
     current = current_statuses(latest)
-    ids = valid.select("_id").distinct()
-    if ids.count() <= broadcast_keys_limit:
+    if valid.count() <= broadcast_keys_limit:
+        ids = valid.select("_id").distinct()
         current = current.join(F.broadcast(ids), current["_cur_id"] == ids["_id"], "left_semi")
     current = current.withColumnsRenamed({
         "docid": "_cur_docid", "message": "_cur_message", "hashTags": "_cur_hashTags",
