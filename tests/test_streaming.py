@@ -121,3 +121,24 @@ def test_hourly_counts_match_batch_for_closed_hours(spark, landed):
     assert multiset(got) == multiset(want.select("hour_start", "hour_end", "tag", "cnt"))
     last_closed = got.agg(F.max("hour_end")).first()[0]
     assert batch.where(F.col("hour_end") <= last_closed).select("hour_start").distinct().count() == hours.count()
+
+
+def test_refresh_rows_are_visible_next_to_streamed_rows(spark, tmp_path):
+    from geotrends.plans import refresh
+    from geotrends.sources.tables import RejectStore
+
+    root = f"{data_root()}/sf0.01"
+    store = DocStore(spark, str(tmp_path / "docs")).create()
+    assert store.read().count() == 0
+    q = ingest.ingest_live(spark, f"{root}/statuses.parquet", store, str(tmp_path / "chk"), stream_name="s",
+                           available_now=True, preview_rows=0)
+    q.awaitTermination()
+    streamed = store.read().count()
+    latest = read_table(spark, root, "latest_statuses")
+    stored_before = read_table(spark, root, "docs").unionByName(store.read())
+    result = refresh.refresh_docs(stored_before, latest, store, RejectStore(spark, str(tmp_path / "rej")), "1",
+                                  seed=42, fraction=0.5)
+    assert result.n_refreshed > 0
+    ids = {r.write_id for r in store.read().select("write_id").distinct().collect()}
+    assert ids == {"s-0", "refresh-1"}
+    assert store.read().count() == streamed + result.n_refreshed
