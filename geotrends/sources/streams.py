@@ -20,9 +20,15 @@ def stream_glob(path: str) -> str:
 
 def read_status_stream(spark: SparkSession, path: str, schema: StructType = STATUSES,
                        max_files_per_trigger: int | None = None,
-                       file_format: str = "parquet") -> DataFrame:
-    """Statuses landing under ``path`` as a stream, with the declared schema (no inference)."""
+                       file_format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Statuses landing under ``path`` as a stream, with the declared schema (no inference).
+
+    ``options`` go to the file source, for example ``cleanSource``/``sourceArchiveDir``
+    to move processed files out of a busy landing folder, or ``latestFirst``.
+    """
     reader = spark.readStream.schema(schema).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     return reader.load(stream_glob(path))
