@@ -49,9 +49,10 @@ def start_stream(frame: DataFrame, handle_batch: Callable[[DataFrame, int], None
 def ingest_live(spark: SparkSession, source: str, store: DocStore, checkpoint: str,
                 stream_name: str = "live", interval: str = DEFAULT_INTERVAL,
                 available_now: bool = False, max_files_per_trigger: int | None = None,
-                preview_rows: int = PREVIEW_ROWS) -> StreamingQuery:
+                preview_rows: int = PREVIEW_ROWS, source_options: dict[str, str] | None = None) -> StreamingQuery:
     """Continuously store one document per landed status row (redeliveries included)."""
-    docs = to_docs(read_status_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    docs = to_docs(read_status_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
+                                      options=source_options))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if preview_rows:
@@ -89,9 +90,11 @@ def first_copies(statuses: DataFrame) -> DataFrame:
 
 def ingest_dedup(spark: SparkSession, source: str, store: DocStore, checkpoint: str,
                  stream_name: str = "dedup", interval: str = DEFAULT_INTERVAL,
-                 available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 available_now: bool = False, max_files_per_trigger: int | None = None,
+                 source_options: dict[str, str] | None = None) -> StreamingQuery:
     """Live ingest that stores each status id once, across micro-batches and restarts."""
-    docs = first_copies(read_status_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    docs = first_copies(read_status_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
+                                           options=source_options))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append(batch, f"{stream_name}-{batch_id}")
