@@ -33,17 +33,39 @@ from geotrends.functions.geo import (
 BROADCAST_CELL_LIMIT = 2_000_000
 
 
+# Columns a document table may store next to ``location``: the strictly parsed point
+# and a flag that is true on every row written with them. Files written without these
+# columns read the flag as null, and their rows fall back to parsing the text.
+POINT_COLUMNS = ("lat", "lon", "point_parsed")
+
+
 def has_point_columns(docs: DataFrame) -> bool:
-    """True when the table stores the parsed point next to the location (see compaction)."""
-    return {"lat", "lon"} <= set(docs.columns)
+    """True when the table stores the parsed point next to the location."""
+    return set(POINT_COLUMNS) <= set(docs.columns)
+
+
+def point_columns(location: Column) -> list[Column]:
+    """The stored point columns for a location text."""
+    point = parse_location(location)
+    return [point["lat"].alias("lat"), point["lon"].alias("lon"), F.lit(True).alias("point_parsed")]
+
+
+def _point_of(docs: DataFrame, location: str) -> tuple[Column, Column]:
+    text = parse_location(F.col(location))
+    if not has_point_columns(docs):
+        return text["lat"], text["lon"]
+    unparsed = F.col("point_parsed").isNull()
+    return (F.when(unparsed, text["lat"]).otherwise(F.col("lat")),
+            F.when(unparsed, text["lon"]).otherwise(F.col("lon")))
 
 
 def with_point(docs: DataFrame, location: str = "location") -> DataFrame:
-    """Adds ``lat``/``lon`` parsed strictly from the stored location (null if not a point)."""
-    if has_point_columns(docs):
-        return docs
-    point = parse_location(F.col(location))
-    return docs.withColumn("lat", point["lat"]).withColumn("lon", point["lon"])
+    """Sets ``lat``/``lon`` to the strictly parsed point of the location (null if none).
+
+    Stored point columns are used where present and parsed from the text elsewhere.
+    """
+    lat, lon = _point_of(docs, location)
+    return docs.withColumns({"lat": lat, "lon": lon})
 
 
 def near_docs(docs: DataFrame, lat0: float, lon0: float, km: float,
@@ -51,13 +73,17 @@ def near_docs(docs: DataFrame, lat0: float, lon0: float, km: float,
     """Stored documents whose location lies within ``km`` of (lat0, lon0), inclusive.
 
     ``query`` is an extra predicate under the radius filter; the default matches all.
+    On a table that stores the parsed point, the box on ``lat``/``lon`` (or a missing
+    ``point_parsed`` flag) reaches the Parquet scan, which skips row groups and files
+    outside it; otherwise the box runs on a cheap parse of the text first.
     """
     if query is not None:
         docs = docs.where(query)
     box = radius_box(lat0, lon0, km)
     if has_point_columns(docs):
-        lat, lon = F.col("lat"), F.col("lon")
-        return docs.where(box_predicate(lat, lon, box) & (haversine_km(lat, lon, lat0, lon0) <= km))
+        candidates = docs.where(box_predicate(F.col("lat"), F.col("lon"), box) | F.col("point_parsed").isNull())
+        lat, lon = _point_of(docs, location)
+        return candidates.where(lat.isNotNull() & (haversine_km(lat, lon, lat0, lon0) <= km))
     loc = F.col(location)
     loose_lat, loose_lon = loose_lat_lon(loc)
     point = parse_location(loc)

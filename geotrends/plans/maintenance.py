@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geotrends.functions import parse_location
 from geotrends.operators.documents import to_docs
-from geotrends.operators.nearby import point_cell
+from geotrends.operators.nearby import point_cell, point_columns
 from geotrends.schemas import DOC_FIELDS, DOCS
 from geotrends.sources.tables import DocStore
 
@@ -51,7 +51,7 @@ def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FI
     given. Rows are copied unchanged (the same multiset, write_id kept as a plain column
     so thousands of one-batch partitions collapse). With ``cluster_by_point`` the rows are
     range-partitioned and sorted by grid cell, the parsed point and a row hash, and the parsed
-    ``lat``/``lon`` are stored next to them: each file then covers a small area and a
+    ``lat``/``lon`` (with the ``point_parsed`` flag) are stored next to them: each file then covers a small area and a
     radius scan's box predicates skip whole files and row groups through Parquet
     statistics. Never writes in place: ``path`` must be a new location.
     """
@@ -66,8 +66,7 @@ def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FI
     n_files = max(1, math.ceil(n_rows / rows_per_file))
     out = docs.select(*DOCS.fieldNames())
     if cluster_by_point:
-        point = parse_location(F.col("location"))
-        out = out.withColumn("lat", point["lat"]).withColumn("lon", point["lon"])
+        out = out.select("*", *point_columns(F.col("location")))
         # The row hash as last key lets range bounds fall inside a hot point, so one
         # point holding a large share of the rows is split over several tasks and files.
         keys = [point_cell(F.col("lat"), F.col("lon")), F.col("lat"), F.col("lon"),

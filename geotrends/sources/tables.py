@@ -12,8 +12,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from geotrends.operators.nearby import point_cell, point_columns
 from geotrends.schemas import DOCS, FIELD_MAP
 
 
@@ -40,9 +49,16 @@ class WriteStore:
     def columns(self) -> list[str]:
         return [f for f in self.schema.fieldNames() if f != "write_id"]
 
+    def _stored(self, out: DataFrame) -> DataFrame:
+        """Columns added to every written row (none by default)."""
+        return out
+
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
     def create(self) -> WriteStore:
         """Declare the empty table (a no-op when it already exists)."""
-        empty = self.spark.createDataFrame([], self.schema)
+        empty = self._stored(self.spark.createDataFrame([], self.schema))
         empty.write.mode("ignore").partitionBy("write_id").parquet(self.path)
         return self
 
@@ -56,12 +72,12 @@ class WriteStore:
         if write_id is not None:
             if not write_id or "/" in write_id or "=" in write_id:
                 raise ValueError(f"bad write id {write_id!r}")
-            out = rows.select(*self.columns).withColumn("write_id", F.lit(write_id))
+            out = self._stored(rows.select(*self.columns).withColumn("write_id", F.lit(write_id)))
         else:
             # Rows of many write ids: range-partition by write id (a row hash splits a
             # large one) so each task writes few partition folders, not one per write id.
             out = rows.select(*self.columns, "write_id")
-            out = out.repartitionByRange("write_id", F.xxhash64(*self.columns))
+            out = self._stored(out.repartitionByRange("write_id", F.xxhash64(*self.columns)))
         writer = (out.write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic")
                   .partitionBy("write_id"))
@@ -70,27 +86,46 @@ class WriteStore:
         writer.parquet(self.path)
         return write_id
 
-    def read(self) -> DataFrame:
-        """Every stored row with its write id (empty before the first write)."""
+    def read(self, stored_columns: bool = False) -> DataFrame:
+        """Every stored row with its write id (empty before the first write).
+
+        ``stored_columns`` keeps the columns a store adds on write (such as the parsed
+        point of a document), which let scans skip data.
+        """
+        schema = self._stored_schema() if stored_columns else self.schema
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            rows = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            rows = self.spark.createDataFrame([], self._stored_schema())
+        return rows.select(*schema.fieldNames())
 
-    def read_writes(self, *write_ids: str) -> DataFrame:
+    def read_writes(self, *write_ids: str, stored_columns: bool = False) -> DataFrame:
         """Rows of the given write ids; the partition filter prunes the rest."""
-        return self.read().where(F.col("write_id").isin(list(write_ids)))
+        return self.read(stored_columns).where(F.col("write_id").isin(list(write_ids)))
 
-    def read_prefix(self, prefix: str) -> DataFrame:
+    def read_prefix(self, prefix: str, stored_columns: bool = False) -> DataFrame:
         """Rows of every write id that starts with ``prefix``."""
-        return self.read().where(F.col("write_id").startswith(prefix))
+        return self.read(stored_columns).where(F.col("write_id").startswith(prefix))
 
 
 class DocStore(WriteStore):
-    """The stored document table: docid, message, hashTags, location, write_id."""
+    """The stored document table: docid, message, hashTags, location, write_id.
+
+    Every write also stores the strictly parsed point (``lat``, ``lon``) and a
+    ``point_parsed`` flag, and sorts each file by grid cell, so radius scans of
+    ``read(stored_columns=True)`` skip row groups far from the centre.
+    """
 
     schema = DOCS
 
+    def _stored(self, out: DataFrame) -> DataFrame:
+        located = out.select("*", *point_columns(F.col("location")))
+        return located.sortWithinPartitions(point_cell(F.col("lat"), F.col("lon")), "lat", "lon")
+
+    def _stored_schema(self) -> StructType:
+        return StructType(DOCS.fields + [StructField("lat", DoubleType()), StructField("lon", DoubleType()),
+                                         StructField("point_parsed", BooleanType())])
+
 
 class RecordStore(WriteStore):
     """Stored field maps, as written through the untyped interface."""

@@ -55,3 +55,28 @@ def test_quarantine_splits_statuses(spark, root):
     passed, rejected = quarantine_statuses(statuses)
     assert passed.count() + rejected.count() == statuses.count()
     assert passed.where(F.col("geo").isNotNull() & F.col("geo.lat").isNull()).count() == 0
+
+
+def test_store_keeps_points_for_radius_scans(spark, root, tmp_path):
+    docs = read_table(spark, root, "docs")
+    store = DocStore(spark, str(tmp_path / "docs"))
+    store.append(docs.where(F.col("write_id") < "refresh-05"), "new")
+    # A partition written by another tool, without the point columns.
+    (docs.where(F.col("write_id") >= "refresh-05").select("docid", "message", "hashTags", "location")
+     .write.parquet(str(tmp_path / "docs" / "write_id=old")))
+    stored = store.read(stored_columns=True)
+    assert store.read().columns == ["docid", "message", "hashTags", "location", "write_id"]
+    got = near_docs(stored, 37.7749, -122.4194, 50).select("docid", "message", "hashTags", "location")
+    want = near_docs(docs, 37.7749, -122.4194, 50).select("docid", "message", "hashTags", "location")
+    assert multiset(got) == multiset(want)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        fresh = near_docs(store.read(stored_columns=True), 37.7749, -122.4194, 50)
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(lat" in pushed and "IsNull(point_parsed)" in pushed
+    from geotrends.plans import reports
+    places = read_table(spark, root, "places")
+    assert multiset(reports.place_docs(stored, places)) == multiset(reports.place_docs(docs, places))
