@@ -180,6 +180,11 @@ def stale_docs(spark: SparkSession, root: str) -> DataFrame:
     return quality.stale_docs(_docs(spark, root), _latest(spark, root))
 
 
+def arrival_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day, how late statuses land after posting."""
+    return maintenance.arrival_delay_profile(read_table(spark, root, "statuses"))
+
+
 # Field maps -------------------------------------------------------------------------
 
 def to_records(spark: SparkSession, root: str) -> DataFrame:

@@ -81,3 +81,25 @@ def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FI
 def compacted_docs(compacted: DataFrame) -> DataFrame:
     """The five stored columns of a compacted table."""
     return compacted.select(*DOC_FIELDS, "write_id")
+
+
+def arrival_delay_profile(statuses: DataFrame, late_after_seconds: int = 3600,
+                          accuracy: int = 10000) -> DataFrame:
+    """How late statuses land after they are posted, per UTC day of landing.
+
+    delay = received_at - created_at in seconds (redeliveries count again). Per day:
+    n_rows, n_late (delay above ``late_after_seconds``), late_share, an approximate
+    median and 99th percentile (relative rank error about 1/``accuracy``) and the exact
+    maximum. Percentiles come from mergeable sketches, so no day's values are gathered
+    in one task. Use it to pick the lateness of the hourly counts' watermark.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
+    rows = statuses.select(F.to_date("received_at").alias("day"), delay.alias("delay_s"))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("delay_s") > late_after_seconds, 1)).alias("n_late"),
+        F.percentile_approx("delay_s", 0.5, accuracy).alias("p50_delay_s"),
+        F.percentile_approx("delay_s", 0.99, accuracy).alias("p99_delay_s"),
+        F.max("delay_s").alias("max_delay_s"),
+    ).withColumn("late_share", F.col("n_late") / F.col("n_rows")).select(
+        "day", "n_rows", "n_late", "late_share", "p50_delay_s", "p99_delay_s", "max_delay_s")

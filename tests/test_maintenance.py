@@ -80,3 +80,20 @@ def test_store_keeps_points_for_radius_scans(spark, root, tmp_path):
     from geotrends.plans import reports
     places = read_table(spark, root, "places")
     assert multiset(reports.place_docs(stored, places)) == multiset(reports.place_docs(docs, places))
+
+
+def test_arrival_delay_profile_matches_exact_figures(spark, root):
+    import numpy as np
+
+    statuses = read_table(spark, root, "statuses")
+    got = {r.day: r for r in maintenance.arrival_delay_profile(statuses).collect()}
+    pdf = statuses.select(F.to_date("received_at").alias("day"),
+                          ((F.unix_micros("received_at") - F.unix_micros("created_at")) / 1e6).alias("d")).toPandas()
+    for day, group in pdf.groupby("day"):
+        row = got[day]
+        values = np.sort(group["d"].to_numpy())
+        assert row.n_rows == len(values) and row.n_late == int((values > 3600).sum())
+        assert row.max_delay_s == values[-1]
+        for q, value in ((0.5, row.p50_delay_s), (0.99, row.p99_delay_s)):
+            rank = np.searchsorted(values, value, side="right") / len(values)
+            assert abs(rank - q) <= 0.01 + 1 / len(values)
