@@ -172,11 +172,11 @@ def first_round(docid, fraction: float, max_rounds: int, unrolled: int = UNROLLE
         hit = key_hash_sampled(docid, r, fraction)
         head = F.when(hit, F.lit(r)) if head is None else head.when(hit, F.lit(r))
     if max_rounds <= unrolled:
-        return head
+        return head if head is not None else F.lit(None).cast("int")
     rest = F.aggregate(
         F.sequence(F.lit(unrolled + 1), F.lit(max_rounds)), F.lit(None).cast("int"),
         lambda acc, r: F.when(acc.isNull() & key_hash_sampled(docid, r, fraction), r).otherwise(acc))
-    return F.coalesce(head, rest)
+    return rest if head is None else F.coalesce(head, rest)
 
 
 def sweep_schedule(docs: DataFrame, fraction: float = 0.1, max_rounds: int = 200) -> DataFrame:
