@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="run one registered job")
     job.add_argument("name", choices=sorted(registered_jobs()))
     job.add_argument("root", help="folder holding <table>.parquet")
-    job.add_argument("--out", help="write the result as Parquet here")
+    job.add_argument("--out", help="write the result as Parquet here (a new folder)")
     job.add_argument("--rows", type=int, default=20)
 
     rep = sub.add_parser("report", help="top tags and words near a point")
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--lon", type=float, required=True)
     rep.add_argument("--km", type=float, required=True)
     rep.add_argument("--k", type=int, default=reports.DEFAULT_K)
-    rep.add_argument("--out", required=True)
+    rep.add_argument("--out", required=True, help="folder for the report text (must not exist)")
 
     ing = sub.add_parser("ingest", help="stream landed statuses into the document store")
     ing.add_argument("landing")

@@ -128,11 +128,14 @@ def location_report(docs: DataFrame, lat: float = DEFAULT_CENTRE[0], lon: float
 
 
 def write_report_text(report: DataFrame, path: str) -> None:
-    """Write the report as one text file of ``section<TAB>pos<TAB>line`` lines, in order."""
+    """Write the report as one text file of ``section<TAB>pos<TAB>line`` lines, in order.
+
+    ``path`` must not exist yet: an existing folder is never replaced.
+    """
     order = F.when(F.col("section") == TAGS_SECTION, 0).when(F.col("section") == WORDS_SECTION, 1).otherwise(2)
     (report.orderBy(order, "pos")
      .select(F.concat_ws("\t", "section", F.col("pos").cast("string"), "line").alias("value"))
-     .coalesce(1).write.mode("overwrite").text(path))
+     .coalesce(1).write.mode("errorifexists").text(path))
 
 
 def tags_near_places(docs: DataFrame, places: DataFrame) -> DataFrame:
