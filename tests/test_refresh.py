@@ -1,11 +1,13 @@
 """Refresh laws: hits plus rejects equal the sample, retries are idempotent, replace keeps the rest."""
 
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from geotrends.functions import key_hash_sampled, parse_id
+from geotrends.operators.refresh import lookup_current
 from geotrends.plans import refresh
 from geotrends.sources.tables import DocStore, RecordRejectStore, RecordStore, RejectStore, read_table
 from tests.conftest import data_root
@@ -84,3 +86,41 @@ def test_sweep_resumes_after_the_last_finished_round(spark, tables):
     assert schedule.count() == docs.select("docid").distinct().count() == again.count()
     sampled_rows = docs.join(schedule.where(F.col("first_round").isNotNull()), "docid").count()
     assert written == sampled_rows
+
+
+def test_lookup_without_broadcast_matches_broadcast_with_a_hot_id(spark, tables):
+    docs, latest, _ = tables
+    base = docs.select("docid", "message", "hashTags", "location")
+    hot_id = latest.where(F.col("id").isNotNull()).select(F.col("id").cast("string")).first()[0]
+    n = base.count()
+    # Made-up skew: one existing id repeated until it holds a third of the rows, plus
+    # rows whose docid is null, blank or not a number.
+    hot = spark.range(n // 2).select(F.lit(hot_id).alias("docid"), F.lit("m").alias("message"),
+                                     F.lit("").alias("hashTags"), F.lit(None).cast("string").alias("location"))
+    odd = spark.createDataFrame([(None, "m", "", None), ("", "m", "", None), ("12x", "m", "", None)],
+                                "docid string, message string, hashTags string, location string")
+    sample = base.unionByName(hot).unionByName(odd).cache()
+    cols = ["docid", "_id", "outcome", "_cur_docid", "_cur_message", "_cur_hashTags", "_cur_location"]
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.select(*cols).collect())
+
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        shuffled = lookup_current(sample, latest, F.col("docid"), broadcast_keys_limit=0)
+        got = rows(shuffled)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    want = rows(lookup_current(sample, latest, F.col("docid")))
+    assert got == want
+    assert sum(c for row, c in got.items() if row[0] == hot_id and row[2] == "refreshed") >= n // 2
+    assert sum(c for row, c in got.items() if row[2] == "invalid_id") >= 3
+    sample.unpersist()
