@@ -12,7 +12,7 @@ from geotrends.operators.nearby import join_places
 from geotrends.plans import reports
 from geotrends.schemas import PLACES
 from geotrends.sources.tables import read_table
-from tests.conftest import data_root
+from tests.conftest import data_root, no_broadcast
 
 
 def haversine(lat, lon, lat0, lon0):
@@ -56,6 +56,11 @@ def test_grid_join_equals_brute_force(spark):
     got = {(r.place_id, r.pid) for r in join_places(pts, places).collect()}
     want = {(i, pid) for i, a, b, k in centres for pid, (lat, lon) in enumerate(points) if haversine(lat, lon, a, b) <= k}
     assert got == want
+    # Too many centre cells to broadcast: the same pairs through a shuffle join.
+    with no_broadcast(spark):
+        shuffled = join_places(pts, places, broadcast_limit=0)
+        assert {(r.place_id, r.pid) for r in shuffled.collect()} == want
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
 
 
 def test_counts_sum_to_token_total_and_ignore_partitioning(spark):

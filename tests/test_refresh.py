@@ -10,7 +10,7 @@ from geotrends.functions import key_hash_sampled, parse_id
 from geotrends.operators.refresh import lookup_current
 from geotrends.plans import refresh
 from geotrends.sources.tables import DocStore, RecordRejectStore, RecordStore, RejectStore, read_table
-from tests.conftest import data_root
+from tests.conftest import data_root, no_broadcast
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -105,20 +105,10 @@ def test_lookup_without_broadcast_matches_broadcast_with_a_hot_id(spark, tables)
     def rows(df):
         return Counter(tuple(r) for r in df.select(*cols).collect())
 
-    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        for k in keys:
-            spark.conf.set(k, "-1")
+    with no_broadcast(spark):
         shuffled = lookup_current(sample, latest, F.col("docid"), broadcast_keys_limit=0)
         got = rows(shuffled)
         assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
     want = rows(lookup_current(sample, latest, F.col("docid")))
     assert got == want
     assert sum(c for row, c in got.items() if row[0] == hot_id and row[2] == "refreshed") >= n // 2
