@@ -92,8 +92,8 @@ def refresh_rejects(docs: DataFrame, latest: DataFrame, seed: int = 42, fraction
 
 
 def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_store: RejectStore,
-                         run_id: str, seed: int | None = None,
-                         fraction: float = DEFAULT_FRACTION) -> tuple[DataFrame, int]:
+                         run_id: str, seed: int | None = None, fraction: float = DEFAULT_FRACTION,
+                         broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT) -> tuple[DataFrame, int]:
     """Refresh in replace mode into a new table at ``path``; returns (table, refreshed ids).
 
     Every refreshed id keeps only its current version (one row under the run's write
@@ -103,7 +103,8 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
     write_id = f"refresh-{run_id}"
     docs_in = docs.where(F.col("write_id") != F.lit(write_id))
     sampled = _sample(docs_in, F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
-    looked_up = lookup_current(sampled, latest, F.col("docid")).persist(StorageLevel.MEMORY_AND_DISK)
+    looked_up = lookup_current(sampled, latest, F.col("docid"), broadcast_keys_limit).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         hits = (looked_up.where(F.col("outcome") == "refreshed")
                 .select(F.col("_id").alias("hit_id"), F.col("_cur_docid").alias("docid"),
@@ -111,7 +112,7 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
                         F.col("_cur_location").alias("location"))
                 .dropDuplicates(["hit_id"]))
         hit_ids = hits.select("hit_id")
-        if hit_ids.count() <= BROADCAST_KEYS_LIMIT:
+        if hit_ids.count() <= broadcast_keys_limit:
             hit_ids = F.broadcast(hit_ids)
         keyed = docs_in.withColumn("_id", parse_id(F.col("docid")))
         # Rows without a valid id are kept as they are and stay out of the join.

@@ -55,6 +55,33 @@ def test_replace_mode(spark, tables):
     assert kept.withColumn("id", parse_id(F.col("docid"))).join(hit, "id", "left_semi").count() == 0
 
 
+def test_replace_mode_without_broadcast_keeps_a_hot_id_whole(spark, tables):
+    docs, latest, _ = tables
+    base = docs.select("docid", "message", "hashTags", "location", "write_id")
+    n = base.count()
+    # Made-up skew: the docid of one row repeated until it holds a third of the rows.
+    hot_id = base.where(parse_id(F.col("docid")).isNotNull()).select("docid").first()[0]
+    hot = spark.range(n // 2).select(F.lit(hot_id).alias("docid"), F.lit("m").alias("message"),
+                                     F.lit("").alias("hashTags"), F.lit(None).cast("string").alias("location"),
+                                     F.lit("given").alias("write_id"))
+    skewed = base.unionByName(hot)
+
+    def run(name, **kw):
+        out = fresh(name)
+        table, n_ids = refresh.refresh_docs_replace(skewed, latest, f"{out}/docs", RejectStore(spark, f"{out}/rej"),
+                                                    "r1", seed=None, fraction=1.0, **kw)
+        return Counter(tuple(r) for r in table.collect()), n_ids
+
+    want = run("replace-bc")
+    with no_broadcast(spark):
+        got = run("replace-shuffle", broadcast_keys_limit=0)
+    assert got == want
+    # Replace mode leaves one row per refreshed id, so the hot id appears once or, when
+    # it is not a current status, in all its copies.
+    hot_rows = sum(c for row, c in got[0].items() if row[0] == hot_id)
+    assert hot_rows == 1 or hot_rows >= n // 2
+
+
 def test_records_refresh(spark, tables):
     _, latest, records = tables
     out = fresh("records")
