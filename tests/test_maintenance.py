@@ -42,6 +42,23 @@ def test_compaction_keeps_every_row_and_enables_skipping(spark, root):
     assert "PushedFilters: [IsNotNull(lat)" in plan or "GreaterThanOrEqual(lat" in plan
 
 
+def test_compaction_splits_copies_of_one_row(spark, root):
+    docs = read_table(spark, root, "docs")
+    n = docs.count()
+    # Made-up skew: one document near San Francisco copied until it holds a third of the rows.
+    copies = spark.range(n // 2).select(F.lit("1").alias("docid"), F.lit("hot").alias("message"),
+                                        F.lit("sf").alias("hashTags"), F.lit("37.7749,-122.4194").alias("location"),
+                                        F.lit("w").alias("write_id"))
+    skewed = docs.unionByName(copies)
+    path = tempfile.mkdtemp(prefix="compact-", dir="/tmp") + "/docs"
+    compacted = maintenance.compact_docs(skewed, path, rows_per_file=max(1, n // 6))
+    assert multiset(maintenance.compacted_docs(compacted)) == multiset(skewed)
+    # Files of one write task share its part number; the copies must come from several tasks.
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    tasks = compacted.where(F.col("message") == "hot").select(task.alias("task")).distinct().count()
+    assert tasks >= 2
+
+
 def test_compaction_never_writes_in_place(spark, root):
     docs = read_table(spark, root, "docs")
     path = tempfile.mkdtemp(prefix="compact-", dir="/tmp") + "/docs"
