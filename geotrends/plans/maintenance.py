@@ -50,10 +50,11 @@ def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FI
     The rows per file follow from the input's bytes per row, unless ``rows_per_file`` is
     given. Rows are copied unchanged (the same multiset, write_id kept as a plain column
     so thousands of one-batch partitions collapse). With ``cluster_by_point`` the rows are
-    range-partitioned and sorted by grid cell, the parsed point and a row number, and the parsed
-    ``lat``/``lon`` (with the ``point_parsed`` flag) are stored next to them: each file then covers a small area and a
-    radius scan's box predicates skip whole files and row groups through Parquet
-    statistics. Never writes in place: ``path`` must be a new location.
+    range-partitioned and sorted by grid cell, the parsed point, the input partition and
+    a row hash, and the parsed ``lat``/``lon`` (with the ``point_parsed`` flag) are stored
+    next to them: each file then covers a small area and a radius scan's box predicates
+    skip whole files and row groups through Parquet statistics. Never writes in place:
+    ``path`` must be a new location.
     """
     n_rows = docs.count()
     if rows_per_file is None:
@@ -66,14 +67,15 @@ def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FI
     n_files = max(1, math.ceil(n_rows / rows_per_file))
     out = docs.select(*DOCS.fieldNames())
     if cluster_by_point:
-        # A row number as last key lets range bounds fall inside a hot point, so one point
-        # (even one row copied many times) holding a large share of the rows is split
-        # over several tasks and files. It is a function of the input split and the
-        # row's place in it, so a recomputed task numbers its rows the same way.
-        out = out.select("*", *point_columns(F.col("location")),
-                         F.monotonically_increasing_id().alias("_row"))
-        keys = [point_cell(F.col("lat"), F.col("lon")), F.col("lat"), F.col("lon"), F.col("_row")]
-        out = out.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).drop("_row")
+        # The input partition and a row hash as last keys let range bounds fall inside a
+        # hot point, so one point (even one row copied many times) holding a large share
+        # of the rows is split over several tasks and files; a piece is at most one input
+        # partition. Both keys are fixed for a row, whatever the order rows arrive in, so
+        # a recomputed task sends every row to the same place.
+        out = out.select("*", *point_columns(F.col("location")), F.spark_partition_id().alias("_part"))
+        keys = [point_cell(F.col("lat"), F.col("lon")), F.col("lat"), F.col("lon"), F.col("_part"),
+                F.xxhash64(*DOCS.fieldNames())]
+        out = out.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).drop("_part")
     else:
         out = out.repartition(n_files)
     out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)

@@ -74,10 +74,13 @@ class WriteStore:
                 raise ValueError(f"bad write id {write_id!r}")
             out = self._stored(rows.select(*self.columns).withColumn("write_id", F.lit(write_id)))
         else:
-            # Rows of many write ids: range-partition by write id (a row hash splits a
-            # large one) so each task writes few partition folders, not one per write id.
-            out = rows.select(*self.columns, "write_id")
-            out = self._stored(out.repartitionByRange("write_id", F.xxhash64(*self.columns)))
+            # Rows of many write ids: range-partition by write id so each task writes few
+            # partition folders, not one per write id. The input partition and a row hash
+            # split a large write id, even one holding many copies of a row; both are
+            # fixed for a row, so a recomputed task sends it to the same place.
+            out = rows.select(*self.columns, "write_id", F.spark_partition_id().alias("_part"))
+            keys = ["write_id", F.col("_part"), F.xxhash64(*self.columns)]
+            out = self._stored(out.repartitionByRange(*keys).drop("_part"))
         writer = (out.write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic")
                   .partitionBy("write_id"))

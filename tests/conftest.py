@@ -98,13 +98,12 @@ def _close(a, b) -> bool:
 
 
 @contextlib.contextmanager
-def no_broadcast(spark):
-    """Turn off size-based broadcast joins, at planning and in adaptive re-planning."""
-    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    saved = {k: spark.conf.get(k, None) for k in keys}
+def session_conf(spark, settings: dict[str, str]):
+    """Apply ``settings`` to the session for the duration of the block."""
+    saved = {k: spark.conf.get(k, None) for k in settings}
     try:
-        for k in keys:
-            spark.conf.set(k, "-1")
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         yield
     finally:
         for k, v in saved.items():
@@ -112,3 +111,9 @@ def no_broadcast(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def no_broadcast(spark):
+    """Turn off size-based broadcast joins, at planning and in adaptive re-planning."""
+    return session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})

@@ -9,8 +9,9 @@ from geotrends.operators.documents import to_docs
 from geotrends.operators.nearby import near_docs
 from geotrends.operators.quality import quarantine_statuses
 from geotrends.plans import maintenance
+from geotrends.schemas import DOC_FIELDS
 from geotrends.sources.tables import DocStore, read_table
-from tests.conftest import data_root
+from tests.conftest import data_root, session_conf
 from tests.test_streaming import multiset
 
 
@@ -114,3 +115,24 @@ def test_arrival_delay_profile_matches_exact_figures(spark, root):
         for q, value in ((0.5, row.p50_delay_s), (0.99, row.p99_delay_s)):
             rank = np.searchsorted(values, value, side="right") / len(values)
             assert abs(rank - q) <= 0.01 + 1 / len(values)
+
+
+def test_store_splits_a_write_id_holding_copies_of_one_row(spark, root, tmp_path):
+    docs = read_table(spark, root, "docs").select(*DOC_FIELDS)
+    n = docs.count()
+    # Made-up skew: one document copied until its write id holds a third of the rows,
+    # next to the given rows spread over a few other write ids.
+    copies = spark.range(0, n // 2, 1, 8).select(
+        F.lit("1").alias("docid"), F.lit("hot").alias("message"), F.lit("sf").alias("hashTags"),
+        F.lit("37.7749,-122.4194").alias("location"), F.lit("w-hot").alias("write_id"))
+    rows = docs.withColumn("write_id", F.concat(F.lit("w-"), (F.xxhash64("docid") % 3).cast("string")))
+    rows = rows.unionByName(copies)
+    store = DocStore(spark, str(tmp_path / "docs"))
+    # Small test data would otherwise be merged into one write task.
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for _ in range(2):  # a rerun replaces the same write ids
+            store.append(rows)
+    assert multiset(store.read()) == multiset(rows)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    tasks = store.read().where(F.col("write_id") == "w-hot").select(task.alias("t")).distinct().count()
+    assert tasks >= 2
