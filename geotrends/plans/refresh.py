@@ -105,14 +105,18 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
     sampled = _sample(docs_in, F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
     looked_up = lookup_current(sampled, latest, F.col("docid"), broadcast_keys_limit).persist(
         StorageLevel.MEMORY_AND_DISK)
+    hits = None
     try:
+        # One current version per refreshed id, computed once: it is counted, joined
+        # against and written.
         hits = (looked_up.where(F.col("outcome") == "refreshed")
                 .select(F.col("_id").alias("hit_id"), F.col("_cur_docid").alias("docid"),
                         F.col("_cur_message").alias("message"), F.col("_cur_hashTags").alias("hashTags"),
                         F.col("_cur_location").alias("location"))
-                .dropDuplicates(["hit_id"]))
+                .dropDuplicates(["hit_id"])).persist(StorageLevel.MEMORY_AND_DISK)
+        n_ids = hits.count()
         hit_ids = hits.select("hit_id")
-        if hit_ids.count() <= broadcast_keys_limit:
+        if n_ids <= broadcast_keys_limit:
             hit_ids = F.broadcast(hit_ids)
         keyed = docs_in.withColumn("_id", parse_id(F.col("docid")))
         # Rows without a valid id are kept as they are and stay out of the join.
@@ -122,8 +126,9 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
         fresh = hits.select("docid", "message", "hashTags", "location", F.lit(write_id).alias("write_id"))
         kept.unionByName(fresh).write.mode("errorifexists").parquet(path)
         reject_store.append(rejects(looked_up), write_id)
-        n_ids = hits.count()
     finally:
+        if hits is not None:
+            hits.unpersist()
         looked_up.unpersist()
         sampled.unpersist()
     log.info("Updating %d ids", n_ids)
