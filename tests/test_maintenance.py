@@ -136,3 +136,14 @@ def test_store_splits_a_write_id_holding_copies_of_one_row(spark, root, tmp_path
     task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
     tasks = store.read().where(F.col("write_id") == "w-hot").select(task.alias("t")).distinct().count()
     assert tasks >= 2
+
+
+def test_compaction_sizes_files_by_bytes(spark, root):
+    docs = read_table(spark, root, "docs")
+    total = maintenance.input_bytes(docs)
+    assert total > 0
+    path = tempfile.mkdtemp(prefix="compact-", dir="/tmp") + "/docs"
+    compacted = maintenance.compact_docs(docs, path, target_file_bytes=max(1, total // 4))
+    assert multiset(maintenance.compacted_docs(compacted)) == multiset(docs)
+    # About four files of the input's bytes per row each; compression makes them vary.
+    assert 2 <= len(compacted.inputFiles()) <= 8
