@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrends.functions import field_or_default, format_id, format_location, join_tags
-from geotrends.schemas import DOC_FIELDS
 
 
 def document_columns(id_col: Column, text: Column, hashtags: Column, geo: Column) -> list[Column]:
@@ -79,8 +78,3 @@ def field_rows(records: DataFrame) -> DataFrame:
         records.select("doc_key", F.explode("fields").alias("field", "value"))
         .where(F.col("value").isNotNull())
     )
-
-
-def doc_fields(df: DataFrame) -> DataFrame:
-    """Only the four document fields, in declared order."""
-    return df.select(*DOC_FIELDS)

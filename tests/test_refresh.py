@@ -113,6 +113,9 @@ def test_sweep_resumes_after_the_last_finished_round(spark, tables):
     assert schedule.count() == docs.select("docid").distinct().count() == again.count()
     sampled_rows = docs.join(schedule.where(F.col("first_round").isNotNull()), "docid").count()
     assert written == sampled_rows
+    # The dry run computes the same schedule without refreshing anything.
+    dry = refresh.sweep_schedule(docs, fraction=0.1, max_rounds=200)
+    assert Counter(tuple(r) for r in dry.collect()) == Counter(tuple(r) for r in schedule.collect())
 
 
 def test_lookup_without_broadcast_matches_broadcast_with_a_hot_id(spark, tables):
