@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.llm import exact, sharding, simhash
+from geotrends.llm import bpe, exact, packing, quality, sharding, simhash, token_totals
 from geotrends.llm.columns import whole_text
+from geotrends.llm.tokenizer import load_tokenizer
+from geotrends.session import run_dir, shared_dir
+
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 1
+#: Clean prose scores above -0.1, text full of symbols or tables below -1.
+LEAST_LOG_RATIO = -0.15
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +34,50 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, root), shingle_words=3, max_bits=3)
 
 
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents the quality rules keep, with the counts behind the verdict."""
+    judged = quality.with_verdict(_documents(spark, root), quality.spotless(), LEAST_LOG_RATIO)
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "llr")
+
+
+def token_totals_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, kept up to date by deltas.
+
+    Documents enter the totals when they land, with a token count estimated from their
+    length; encoding revises the counts; documents labelled toxic are then taken out.
+    """
+    docs = _documents(spark, root)
+    shared_dir(spark)
+    exact_counts = token_totals.token_counts(docs, load_tokenizer(), "byte_bpe_50k").checkpoint()
+    landed = docs.select("doc_id", "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"),
+                         F.coalesce(F.floor(F.col("n_chars") / 4), F.lit(0)).alias("tokens"))
+    toxic = spark.read.parquet(f"{root}/labels.parquet").where("toxic = 1").select("doc_id")
+
+    totals = token_totals.TokenTotals(spark, run_dir(spark, "token_totals"))
+    totals.commit("landed", token_totals.changes(landed.limit(0), landed))
+    totals.commit("encoded", token_totals.changes(landed, exact_counts))
+    totals.commit("toxic", token_totals.changes(exact_counts.join(toxic, "doc_id", "left_semi"), landed.limit(0)))
+    return totals.read()
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Packs all documents into sequences of 2,048 tokens; one row per piece of a document."""
+    pieces = packing.token_pieces(_documents(spark, root), load_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    shared_dir(spark)
+    small = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
+    return packing.pack(small, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encodes all documents and decodes them again."""
+    encoded = bpe.encode_documents(_documents(spark, root), load_tokenizer())
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def shards(spark: SparkSession, root: str) -> DataFrame:
     """Deals all documents into 40 shards of near-equal bytes."""
     dealt = sharding.shard_by_bytes(_documents(spark, root), shards=40)
