@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.llm import bpe, exact, packing, quality, sharding, simhash, token_totals
+from geotrends.llm import bpe, exact, language, licences, packing, quality, sharding, simhash, token_totals
 from geotrends.llm.columns import whole_text
 from geotrends.llm.tokenizer import load_tokenizer
 from geotrends.session import run_dir, shared_dir
@@ -60,6 +60,11 @@ def token_totals_by_source(spark: SparkSession, root: str) -> DataFrame:
     return totals.read()
 
 
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents, with the licence and how well they match."""
+    return licences.scan_licences(_documents(spark, root), threshold=0.8)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Packs all documents into sequences of 2,048 tokens; one row per piece of a document."""
     pieces = packing.token_pieces(_documents(spark, root), load_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
@@ -78,6 +83,14 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicts every document's language; a third of the documents is held out from learning."""
+    docs = _documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.learn(docs.where(~held_out))
+    return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def shards(spark: SparkSession, root: str) -> DataFrame:
     """Deals all documents into 40 shards of near-equal bytes."""
     dealt = sharding.shard_by_bytes(_documents(spark, root), shards=40)
