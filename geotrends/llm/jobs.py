@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.llm import bpe, exact, language, licences, packing, quality, sharding, simhash, token_totals
+from geotrends.llm import bpe, exact, language, licences, packing, quality, repeats, sharding, simhash, token_totals
 from geotrends.llm.columns import whole_text
 from geotrends.llm.tokenizer import load_tokenizer
 from geotrends.session import run_dir, shared_dir
@@ -34,6 +34,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, root), shingle_words=3, max_bits=3)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that also start earlier."""
+    left = repeats.remove_repeats(_documents(spark, root))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+                       "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Which documents the quality rules keep, with the counts behind the verdict."""
     judged = quality.with_verdict(_documents(spark, root), quality.spotless(), LEAST_LOG_RATIO)
