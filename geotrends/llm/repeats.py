@@ -87,10 +87,25 @@ def _find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = [(np.full(len(b[0]), row), *b) for row, text in enumerate(part.column(2)) for b in blocks(text.as_py())]
             if found:
                 row, anchor, whole, first, last = (np.concatenate(c) for c in zip(*found))
+                ids, digests = (part.column(c).to_numpy()[row] for c in (0, 1))
+                later = _after_an_equal(anchor, whole, ids, digests, first)
+                # These are copies whatever else the corpus holds: their own keys spread them over tasks.
+                anchor[later] ^= ids[later] * 0x2545F491 + first[later] * 0x4F1BBCDC
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(anchor),
-                     pa.array(whole), pa.array(first.astype(np.int32)), pa.array((last - first).astype(np.int32))],
-                    names=["id", "digest", "anchor", "whole", "first", "more"])
+                    [pa.array(ids), pa.array(digests), pa.array(anchor), pa.array(whole), pa.array(first.astype(np.int32)),
+                     pa.array((last - first).astype(np.int32)), pa.array(later)],
+                    names=["id", "digest", "anchor", "whole", "first", "more", "later"])
+
+
+def _after_an_equal(anchor: np.ndarray, whole: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """Which blocks have an equal one at an earlier place."""
+    order = np.lexsort((*reversed(place), whole, anchor))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(whole[order]) != 0)
+    earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = np.any([p[order] != p[earliest] for p in place], axis=0)
+    return later
 
 
 def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,12 +200,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     texts = _located(docs, id_col, text_col)
-    places = "id long, digest long, anchor long, whole long, first int, more int"
+    places = "id long, digest long, anchor long, whole long, first int, more int, later boolean"
     found = texts.mapInArrow(_find_blocks, places)
     one_anchor = Window.partitionBy("anchor")
     one_block = Window.partitionBy("anchor", "whole").orderBy("id", "digest", "first")
     place = F.struct("id", "digest", "first")
-    judged = (found.withColumn("copied", F.first(place).over(one_block) != place)
+    judged = (found.withColumn("copied", F.col("later") | (F.first(place).over(one_block) != place))
               .withColumn("edge", F.min("whole").over(one_anchor) != F.max("whole").over(one_anchor))
               .where("copied OR edge"))
     run = F.struct("first", "more")
