@@ -8,7 +8,7 @@ Layout:
 
 * ``functions`` -- Column -> Column helpers (ids, tokens, points, key-hash sampling).
 * ``operators`` -- DataFrame -> DataFrame building blocks (documents, radius and place
-  joins, tokens, rankings, heavy-hitter sketches, refresh lookups, data checks).
+  joins, tokens, rankings, refresh lookups, data checks).
 * ``sources``   -- table and stream readers and writers (document store, field maps).
 * ``plans``     -- whole batch jobs (reports, refresh, maintenance).
 * ``streaming`` -- continuous jobs (ingest, live rankings and counts).

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geotrends.operators import documents, nearby, quality
 from geotrends.plans import maintenance, refresh, reports
-from geotrends.session import run_dir
+from geotrends.session import run_dir, shared_dir
 from geotrends.sources.tables import (
     DocStore,
     RecordRejectStore,
@@ -63,6 +63,7 @@ def location_report(spark: SparkSession, root: str) -> DataFrame:
     The lines are also written as a text report; the preview logs five near documents.
     """
     docs = _docs(spark, root)
+    shared_dir(spark)
     report = reports.location_report(docs).checkpoint(eager=True)
     reports.write_report_text(report, run_dir(spark, "location_report"))
     near = reports.near_docs(docs, *reports.DEFAULT_CENTRE, reports.DEFAULT_KM)
@@ -92,12 +93,12 @@ def tag_string_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_tags_nearby(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate top 40 hashtags near San Francisco from heavy-hitter summaries."""
+    """Approximate top 40 hashtags near San Francisco from sketches."""
     return reports.approx_top_tags_nearby(_docs(spark, root))
 
 
 def approx_top_words_nearby(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate top 40 words near San Francisco from heavy-hitter summaries."""
+    """Approximate top 40 words near San Francisco from sketches."""
     return reports.approx_top_words_nearby(_docs(spark, root))
 
 
@@ -145,6 +146,11 @@ def top_tags_nearby_statuses(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_tags_nearby_statuses(read_table(spark, root, "statuses"))
 
 
+def top_tags_per_user_nearby(spark: SparkSession, root: str) -> DataFrame:
+    """Top 40 hashtags of each author within 50 km of San Francisco."""
+    return reports.top_tags_per_user_nearby(read_table(spark, root, "statuses"))
+
+
 def tag_trends_per_place(spark: SparkSession, root: str) -> DataFrame:
     """Per valid centre and posting day, the 10 hashtags that rose most over the day before."""
     return reports.tag_trends_per_place(read_table(spark, root, "statuses"), _places(spark, root))
@@ -158,9 +164,11 @@ def validate_places(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_statuses(spark: SparkSession, root: str) -> DataFrame:
-    """Landed statuses whose point is unusable, written to a rejects table with the reason."""
-    _, rejected = quality.quarantine_statuses(read_table(spark, root, "statuses"))
-    store = StatusRejectStore(spark, run_dir(spark, "validate_statuses"))
+    """Landed statuses whose point is unusable, with the reason; the others are stored unchanged."""
+    out = run_dir(spark, "validate_statuses")
+    passed, rejected = quality.quarantine_statuses(read_table(spark, root, "statuses"))
+    passed.write.parquet(f"{out}/passed")
+    store = StatusRejectStore(spark, f"{out}/rejects")
     store.append(rejected, "check")
     return store.read_writes("check").select("id", "received_at", "reason")
 
@@ -208,9 +216,8 @@ def records_to_docs(spark: SparkSession, root: str) -> DataFrame:
     store = DocStore(spark, f"{out}/docs")
     typed = documents.records_to_docs(_records(spark, root))
     store.append(typed, "records-import")
-    stored = store.read_writes("records-import")
-    stored.drop("write_id").write.json(f"{out}/sparse_json")
-    return stored.drop("write_id")
+    documents.sparse_json(_records(spark, root)).write.text(f"{out}/sparse_json")
+    return store.read_writes("records-import").drop("write_id")
 
 
 # Writes into the document store -------------------------------------------------------

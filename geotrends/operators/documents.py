@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrends.functions import field_or_default, format_id, format_location, join_tags
+from geotrends.schemas import DOC_FIELDS
 
 
 def document_columns(id_col: Column, text: Column, hashtags: Column, geo: Column) -> list[Column]:
@@ -78,3 +79,9 @@ def field_rows(records: DataFrame) -> DataFrame:
         records.select("doc_key", F.explode("fields").alias("field", "value"))
         .where(F.col("value").isNotNull())
     )
+
+
+def sparse_json(records: DataFrame) -> DataFrame:
+    """The declared fields that each field map holds, as one JSON object per row (column ``value``)."""
+    declared = F.map_filter("fields", lambda name, value: name.isin(*DOC_FIELDS) & value.isNotNull())
+    return records.select(F.to_json(declared).alias("value"))

@@ -11,7 +11,7 @@ from geotrends.functions import parse_location
 from geotrends.operators.documents import to_docs
 from geotrends.operators.nearby import point_cell, point_columns
 from geotrends.schemas import DOC_FIELDS, DOCS
-from geotrends.sources.tables import DocStore
+from geotrends.sources.tables import DocStore, merged_folder
 
 # Target size of a compacted file.
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
@@ -54,7 +54,7 @@ def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FI
     a row hash, and the parsed ``lat``/``lon`` (with the ``point_parsed`` flag) are stored
     next to them: each file then covers a small area and a radius scan's box predicates
     skip whole files and row groups through Parquet statistics. Never writes in place:
-    ``path`` must be a new location.
+    ``path`` must be a new location; it is then a document store that can be appended to.
     """
     n_rows = docs.count()
     if rows_per_file is None:
@@ -78,8 +78,8 @@ def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FI
         out = out.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).drop("_part")
     else:
         out = out.repartition(n_files)
-    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(merged_folder(path, "compacted"))
+    return docs.sparkSession.read.parquet(path).drop("batch")
 
 
 def compacted_docs(compacted: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from geotrends.operators.refresh import (
 )
 from geotrends.plans.reports import preview_lines
 from geotrends.schemas import DOCS
-from geotrends.sources.tables import DocStore, RecordRejectStore, RecordStore, RejectStore
+from geotrends.sources.tables import DocStore, RecordRejectStore, RecordStore, RejectStore, merged_folder
 
 log = logging.getLogger(__name__)
 
@@ -101,8 +101,7 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
     Failed lookups keep their old rows. The input is never overwritten.
     """
     write_id = f"refresh-{run_id}"
-    docs_in = docs.where(F.col("write_id") != F.lit(write_id))
-    sampled = _sample(docs_in, F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
+    sampled = _sample(docs, F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
     looked_up = lookup_current(sampled, latest, F.col("docid"), broadcast_keys_limit).persist(
         StorageLevel.MEMORY_AND_DISK)
     hits = None
@@ -118,13 +117,13 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
         hit_ids = hits.select("hit_id")
         if n_ids <= broadcast_keys_limit:
             hit_ids = F.broadcast(hit_ids)
-        keyed = docs_in.withColumn("_id", parse_id(F.col("docid")))
+        keyed = docs.withColumn("_id", parse_id(F.col("docid")))
         # Rows without a valid id are kept as they are and stay out of the join.
         with_id = keyed.where(F.col("_id").isNotNull())
         kept = (with_id.join(hit_ids, with_id["_id"] == hit_ids["hit_id"], "left_anti")
                 .unionByName(keyed.where(F.col("_id").isNull())).select(*DOCS.fieldNames()))
         fresh = hits.select("docid", "message", "hashTags", "location", F.lit(write_id).alias("write_id"))
-        kept.unionByName(fresh).write.mode("errorifexists").parquet(path)
+        kept.unionByName(fresh).write.mode("errorifexists").parquet(merged_folder(path, "replaced"))
         reject_store.append(rejects(looked_up), write_id)
     finally:
         if hits is not None:
@@ -132,7 +131,7 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
         looked_up.unpersist()
         sampled.unpersist()
     log.info("Updating %d ids", n_ids)
-    return docs.sparkSession.read.parquet(path), n_ids
+    return docs.sparkSession.read.parquet(path).drop("batch"), n_ids
 
 
 def refresh_records(records: DataFrame, latest: DataFrame, store: RecordStore,

@@ -22,7 +22,6 @@ from geotrends.operators.nearby import (
     valid_places,
 )
 from geotrends.operators.ranking import count_by, top_k, top_k_per_group
-from geotrends.operators.sketches import heavy_hitters
 from geotrends.operators.tokens import NULL_TOKEN, status_tag_tokens, tag_tokens, tags_of, word_tokens
 from geotrends.schemas import DOC_FIELDS
 
@@ -87,14 +86,8 @@ def top_tags_nearby_statuses(statuses: DataFrame, lat: float = DEFAULT_CENTRE[0]
 
 def preview_lines(docs: DataFrame, n: int = 5) -> list[str]:
     """``field:value`` lines for any ``n`` documents (a bounded, partial scan)."""
-    rows = (
-        docs.limit(n)
-        .select(F.explode(F.create_map(*[x for f in DOC_FIELDS for x in (F.lit(f), F.col(f))])).alias("f", "v"))
-        .where(F.col("v").isNotNull())
-        .select(F.concat_ws(":", "f", "v").alias("line"))
-        .collect()
-    )
-    return [r.line for r in rows]
+    rows = docs.select(*DOC_FIELDS).limit(n).collect()
+    return [f"{field}:{row[field]}" for row in rows for field in DOC_FIELDS if row[field] is not None]
 
 
 def report_tokens(docs: DataFrame) -> DataFrame:
@@ -178,21 +171,36 @@ def place_docs(docs: DataFrame, places: DataFrame) -> DataFrame:
         "place_id", "docid", "distance_km")
 
 
-def approx_top_tags_nearby(docs: DataFrame, lat: float = DEFAULT_CENTRE[0], lon: float = DEFAULT_CENTRE[1],
-                           km: float = DEFAULT_KM, k: int = DEFAULT_K, error: float = 0.0005) -> DataFrame:
-    """Approximate top-k hashtags near (lat, lon) from per-partition heavy-hitter summaries.
+def approx_top_k(tokens: DataFrame, key: str, k: int, tracked: int) -> DataFrame:
+    """About the k most frequent tokens: (``key``, cnt), from sketches of ``tracked`` tokens.
 
-    Counts are at most ``error`` times the tag total below the truth.
+    Counts are exact up to three quarters of ``tracked`` distinct tokens; beyond that they
+    are off by at most about 3.5 / ``tracked`` of all tokens.
     """
+    top = tokens.agg(F.expr(f"approx_top_k({key}, {int(k)}, {int(tracked)})").alias("top"))
+    return top_k(top.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias("cnt")), key, k)
+
+
+def approx_top_tags_nearby(docs: DataFrame, lat: float = DEFAULT_CENTRE[0], lon: float = DEFAULT_CENTRE[1],
+                           km: float = DEFAULT_KM, k: int = DEFAULT_K, tracked: int = 8192) -> DataFrame:
+    """About the k most frequent hashtags near (lat, lon), without a full histogram."""
     tokens = tag_tokens(near_docs(docs.select("hashTags", "location"), lat, lon, km))
-    return top_k(heavy_hitters(tokens, "tag", error), "tag", k)
+    return approx_top_k(tokens, "tag", k, tracked)
 
 
 def approx_top_words_nearby(docs: DataFrame, lat: float = DEFAULT_CENTRE[0], lon: float = DEFAULT_CENTRE[1],
-                            km: float = DEFAULT_KM, k: int = DEFAULT_K, error: float = 0.0005) -> DataFrame:
-    """Approximate top-k words near (lat, lon) from per-partition heavy-hitter summaries."""
+                            km: float = DEFAULT_KM, k: int = DEFAULT_K, tracked: int = 8192) -> DataFrame:
+    """About the k most frequent words near (lat, lon), without a full histogram."""
     tokens = word_tokens(near_docs(docs.select(*DOC_FIELDS), lat, lon, km))
-    return top_k(heavy_hitters(tokens, "word", error), "word", k)
+    return approx_top_k(tokens, "word", k, tracked)
+
+
+def top_tags_per_user_nearby(statuses: DataFrame, lat: float = DEFAULT_CENTRE[0], lon: float = DEFAULT_CENTRE[1],
+                             km: float = DEFAULT_KM, k: int = DEFAULT_K) -> DataFrame:
+    """The k most frequent hashtags of each author near (lat, lon): (user_id, rank, tag, cnt)."""
+    near = near_statuses(statuses.select("user_id", "hashtags", "geo"), lat, lon, km)
+    counts = count_by(status_tag_tokens(near, keep=["user_id"]), ["user_id", "tag"])
+    return top_k_per_group(counts, ["user_id"], "tag", k).select("user_id", F.col("rank").cast("int"), "tag", "cnt")
 
 
 def approx_distinct_tags_per_place(docs: DataFrame, places: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -217,9 +225,12 @@ def tag_trends_per_place(statuses: DataFrame, places: DataFrame, k: int = 10) ->
     near = statuses_near_places(statuses.select("created_at", "hashtags", "geo"), places)
     tags = status_tag_tokens(near.withColumn("day", F.to_date("created_at")), keep=["place_id", "day"])
     daily = count_by(tags, ["place_id", "day", "tag"])
-    before = daily.select("place_id", F.date_add("day", 1).alias("day"), "tag", F.col("cnt").alias("prev_cnt"))
-    joined = daily.join(before, ["place_id", "day", "tag"], "left").withColumn(
-        "prev_cnt", F.coalesce("prev_cnt", F.lit(0))).withColumn("change", F.col("cnt") - F.col("prev_cnt"))
+    # Each count serves its own day and, as the count before, the next one.
+    days = F.array(F.struct("day", "cnt", F.lit(0).cast("long").alias("prev_cnt")),
+                   F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("cnt"), F.col("cnt").alias("prev_cnt")))
+    joined = (daily.select("place_id", "tag", F.inline(days))
+              .groupBy("place_id", "day", "tag").agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
+              .withColumn("change", F.col("cnt") - F.col("prev_cnt")).where("change > 0"))
     window = Window.partitionBy("place_id", "day").orderBy(F.col("change").desc(), F.col("tag").asc())
     ranked = joined.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     return ranked.select("place_id", "day", F.col("rank").cast("int"), "tag", "cnt", "prev_cnt", "change")

@@ -136,5 +136,5 @@ joined AS (
   FROM daily d LEFT JOIN daily b ON b.place_id = d.place_id AND b.tag = d.tag AND b.day = d.day - INTERVAL 1 DAY),
 ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY place_id, day ORDER BY change DESC, tag) AS INTEGER) AS rank
-  FROM joined)
+  FROM joined WHERE change > 0)
 SELECT place_id, day, rank, tag, cnt, prev_cnt, change FROM ranked WHERE rank <= 10"""

@@ -1,17 +1,19 @@
 """Tables stored as Parquet: the inputs and the document store.
 
-The document store is a Parquet table partitioned by ``write_id``. Each write (a stream
-micro-batch, a refresh run, a backfill) owns one partition and replaces only that one,
-so a replayed batch or a retried run never duplicates rows and appends from different
-writers never hide each other.
+The document store is a Parquet table with one folder per write (``batch=<write id>``); the
+write id is also a plain column. Each write (a stream micro-batch, a refresh run, a backfill)
+owns one folder and replaces only that one, so a replayed batch or a retried run never
+duplicates rows. Compaction and replace-mode refresh put the rows of many writes into one
+folder of the same table, so a compacted store can be appended to like any other.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -36,8 +38,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Folders with the rows of many writes begin with this; no write id may.
+MERGED = "merged-"
+
+
+def merged_folder(path: str, name: str) -> str:
+    """Folder of the store at ``path`` for rows that keep their own write ids."""
+    return f"{path.rstrip('/')}/batch={MERGED}{name}"
+
+
 class WriteStore:
-    """A Parquet table with one partition per write id; subclasses fix the columns."""
+    """A Parquet table with one folder per write id; subclasses fix the columns."""
 
     schema: StructType = DOCS
 
@@ -59,19 +70,22 @@ class WriteStore:
     def create(self) -> WriteStore:
         """Declare the empty table (a no-op when it already exists)."""
         empty = self._stored(self.spark.createDataFrame([], self.schema))
-        empty.write.mode("ignore").partitionBy("write_id").parquet(self.path)
+        empty.write.mode("ignore").parquet(merged_folder(self.path, "created"))
         return self
 
     def append(self, rows: DataFrame, write_id: str | None = None,
                max_records_per_file: int | None = None) -> str | None:
         """Store ``rows`` under ``write_id``, replacing only that write id's rows.
 
-        Without ``write_id`` the rows must carry their own ``write_id`` column; every
-        write id present is then replaced in one job.
+        Without rows, the write id is left without rows. A write id that compaction has
+        already merged with others is not stored again. Without ``write_id`` the rows must
+        carry their own ``write_id`` column; every write id present is then replaced in one job.
         """
         if write_id is not None:
-            if not write_id or "/" in write_id or "=" in write_id:
+            if not re.fullmatch(r"[\w.+-]+", write_id) or write_id.startswith(MERGED):
                 raise ValueError(f"bad write id {write_id!r}")
+            if not self._merged().where(F.col("write_id") == write_id).isEmpty():
+                return write_id
             out = self._stored(rows.select(*self.columns).withColumn("write_id", F.lit(write_id)))
         else:
             # Rows of many write ids: range-partition by write id so each task writes few
@@ -81,34 +95,51 @@ class WriteStore:
             out = rows.select(*self.columns, "write_id", F.spark_partition_id().alias("_part"))
             keys = ["write_id", F.col("_part"), F.xxhash64(*self.columns)]
             out = self._stored(out.repartitionByRange(*keys).drop("_part"))
-        writer = (out.write.mode("overwrite")
-                  .option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("write_id"))
+        writer = out.withColumn("batch", F.col("write_id")).write if write_id is None else out.write
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(self.path)
+        if write_id is None:
+            (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(self.path))
+        else:
+            writer.mode("overwrite").parquet(f"{self.path}/batch={write_id}")
         return write_id
 
+    def _files(self) -> DataFrame:
+        """All stored rows with their folder's name as ``batch``."""
+        schema = StructType(self._stored_schema().fields + [StructField("batch", StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _merged(self) -> DataFrame:
+        return self._files().where(F.col("batch").startswith(MERGED))
+
     def read(self, stored_columns: bool = False) -> DataFrame:
         """Every stored row with its write id (empty before the first write).
 
         ``stored_columns`` keeps the columns a store adds on write (such as the parsed
         point of a document), which let scans skip data.
         """
+        return self._read(F.lit(True), stored_columns)
+
+    def _read(self, batch: Column, stored_columns: bool) -> DataFrame:
+        """Rows of the folders that ``batch`` picks, and of the merged ones."""
         schema = self._stored_schema() if stored_columns else self.schema
-        try:
-            rows = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except AnalysisException:
-            rows = self.spark.createDataFrame([], self._stored_schema())
-        return rows.select(*schema.fieldNames())
+        return self._files().where(batch | F.col("batch").startswith(MERGED)).select(*schema.fieldNames())
 
     def read_writes(self, *write_ids: str, stored_columns: bool = False) -> DataFrame:
-        """Rows of the given write ids; the partition filter prunes the rest."""
-        return self.read(stored_columns).where(F.col("write_id").isin(list(write_ids)))
+        """Rows of the given write ids; other writes' folders are not read."""
+        batch = F.col("batch").isin(list(write_ids))
+        return self._read(batch, stored_columns).where(F.col("write_id").isin(list(write_ids)))
 
     def read_prefix(self, prefix: str, stored_columns: bool = False) -> DataFrame:
         """Rows of every write id that starts with ``prefix``."""
-        return self.read(stored_columns).where(F.col("write_id").startswith(prefix))
+        batch = F.col("batch").startswith(prefix)
+        return self._read(batch, stored_columns).where(F.col("write_id").startswith(prefix))
 
 
 class DocStore(WriteStore):

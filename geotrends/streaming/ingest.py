@@ -68,24 +68,18 @@ def first_copies(statuses: DataFrame) -> DataFrame:
     """One document per status id over the whole stream: the preferred copy of the first
     micro-batch that holds the id.
 
-    Two stateful steps, both on the JVM:
-
-    1. An aggregation keyed by (id, batch time) keeps ``min(struct(received_at,
-       message, hashTags, location))``: the earliest received_at, then the least texts
-       in code-point order, nulls first. A zero-delay watermark on the batch time closes
-       each batch's groups at the next batch, so this state never outgrows one batch.
-    2. ``dropDuplicates("id")`` then passes the first row of every id and remembers
-       only the ids (kept in the checkpoint across restarts).
-
-    Rows come out one trigger after they land; the final no-data batch of a run flushes
-    the last ones.
+    A running aggregation per id keeps the preferred copy (earliest received_at, then the
+    least texts in code-point order, nulls first) and the first and last time of the
+    batches that held the id. The two are equal exactly when the id is new, whatever the
+    clock does between batches, so no id is lost or stored twice after a clock correction.
+    Needs output mode ``update``. The state holds one copy per id.
     """
     cols = document_columns(F.col("id"), F.col("text"), F.col("hashtags"), F.col("geo"))
     copy = F.struct(F.col("received_at"), *cols[1:], cols[0])
-    stamped = statuses.select("id", copy.alias("copy"), F.current_timestamp().alias("batch_time"))
-    per_batch = (stamped.withWatermark("batch_time", "0 seconds")
-                 .groupBy("id", "batch_time").agg(F.min("copy").alias("best")))
-    return per_batch.dropDuplicates(["id"]).select(*[F.col(f"best.{name}").alias(name) for name in DOC_FIELDS])
+    seen = statuses.select("id", copy.alias("copy"), F.current_timestamp().alias("batch_time"))
+    per_id = seen.groupBy("id").agg(F.min("copy").alias("best"), F.min("batch_time").alias("first_seen"),
+                                    F.max("batch_time").alias("last_seen"))
+    return per_id.where("first_seen = last_seen").select(*[F.col(f"best.{name}").alias(name) for name in DOC_FIELDS])
 
 
 def ingest_dedup(spark: SparkSession, source: str, store: DocStore, checkpoint: str,
@@ -99,4 +93,4 @@ def ingest_dedup(spark: SparkSession, source: str, store: DocStore, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append(batch, f"{stream_name}-{batch_id}")
 
-    return start_stream(docs, handle, checkpoint, f"ingest-{stream_name}", interval, available_now)
+    return start_stream(docs, handle, checkpoint, f"ingest-{stream_name}", interval, available_now, output_mode="update")

@@ -23,7 +23,7 @@ from geotrends.streaming.ingest import DEFAULT_INTERVAL, start_stream
 
 def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     """Store ``df`` as the snapshot of ``batch_id``."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(1)
      .write.mode("overwrite").parquet(f"{path}/slot={batch_id % 2}"))
 
 

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotrends.operators.nearby import near_docs
-from geotrends.operators.sketches import heavy_hitters
 from geotrends.operators.tokens import tag_tokens, word_tokens
 from geotrends.plans import reports
 from geotrends.sources.tables import read_table
@@ -16,26 +15,6 @@ def docs(request, spark):
     return read_table(spark, f"{data_root()}/{request.param}", "docs")
 
 
-def check_heavy_hitters(tokens, key, error):
-    exact = {r[key]: r.cnt for r in tokens.groupBy(key).agg(F.count(F.lit(1)).alias("cnt")).collect()}
-    total = sum(exact.values())
-    approx = {r[key]: r.cnt for r in heavy_hitters(tokens, key, error).collect()}
-    for token, cnt in approx.items():
-        assert exact[token] - error * total <= cnt <= exact[token]
-    for token, cnt in exact.items():
-        if cnt > error * total:
-            assert token in approx
-
-
-@pytest.mark.parametrize("error", [0.0005, 0.01])
-def test_word_heavy_hitters_error(spark, docs, error):
-    check_heavy_hitters(word_tokens(docs.repartition(6)), "word", error)
-
-
-def test_tag_heavy_hitters_error(spark, docs):
-    check_heavy_hitters(tag_tokens(docs.repartition(4)), "tag", 0.002)
-
-
 @pytest.mark.parametrize("kind", ["tag", "word"])
 def test_approx_top_k_meets_the_bounds(spark, docs, kind):
     near = near_docs(docs, 37.7749, -122.4194, 50)

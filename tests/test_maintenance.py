@@ -79,9 +79,8 @@ def test_store_keeps_points_for_radius_scans(spark, root, tmp_path):
     docs = read_table(spark, root, "docs")
     store = DocStore(spark, str(tmp_path / "docs"))
     store.append(docs.where(F.col("write_id") < "refresh-05"), "new")
-    # A partition written by another tool, without the point columns.
-    (docs.where(F.col("write_id") >= "refresh-05").select("docid", "message", "hashTags", "location")
-     .write.parquet(str(tmp_path / "docs" / "write_id=old")))
+    # A folder written by another tool, without the point columns.
+    docs.where(F.col("write_id") >= "refresh-05").write.parquet(str(tmp_path / "docs" / "batch=old"))
     stored = store.read(stored_columns=True)
     assert store.read().columns == ["docid", "message", "hashTags", "location", "write_id"]
     got = near_docs(stored, 37.7749, -122.4194, 50).select("docid", "message", "hashTags", "location")
