@@ -121,7 +121,9 @@ def with_verdict(docs: DataFrame, trusted: Column, threshold: float, text_col: s
     return (counted.withColumn(hashes, tokens).withColumn(grams, buckets).withColumn(table, ratios.scalar())
             .withColumn("base_failed", base_failed())
             .withColumn("llr", F.coalesce(F.try_divide(total, F.size(grams)), F.lit(0.0)))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
+            # The always true condition on the partition keeps filters on the verdict above this
+            # point; moved further down, they would repeat the nested array expressions many times.
+            .withColumn("kept", F.when(F.spark_partition_id() >= 0, ~F.col("base_failed") & (F.col("llr") >= threshold)))
             .drop(hashes, grams, table))
 
 
