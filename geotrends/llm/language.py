@@ -60,7 +60,7 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", max_docs: int = 20_000,
-          max_entries: int = 50_000, longest_gram: int = 4) -> LanguageModel:
+          max_entries: int = 10_000, longest_gram: int = 4) -> LanguageModel:
     """Learns from documents with a language; rows with a null language or text are left out.
 
     Counts come from about ``max_docs`` documents chosen by a hash of their text. At most
@@ -87,7 +87,7 @@ def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", m
     common = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "entry")
     totals = {(r.lang, r.kind): r.n for r in counts.groupBy("lang", "kind").agg(F.sum("n").alias("n")).collect()}
     top = counts.where("kind > 0 OR n > 2").withColumn("rank", F.row_number().over(common)).where(F.col("rank") <= max_entries)
-    found = top.select("lang", "entry", "n", "kind").toPandas()
+    found = top.select("lang", "entry", "n", "kind").toArrow().to_pandas()
     words.unpersist()
 
     languages = sorted({lang for lang, _ in totals})
