@@ -7,6 +7,7 @@ the longer ones is known. A text goes to the language in which its words cost le
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,19 +32,19 @@ class LanguageModel:
     languages: list[str]
     costs: dict[int, dict[str, tuple[float, ...]]]
 
-    def word_costs(self, word: str) -> np.ndarray:
+    def word_costs(self, word: str) -> tuple[float, ...]:
         """Costs of one lower-case word per language; zeros if not even its letters are known."""
         if (known := self.costs[0].get(word)) is not None:
-            return np.array(known)
+            return known
         padded = f" {word} "
         for n in sorted((n for n in self.costs if n), reverse=True):
             grams = self.costs[n]
             found = [grams[g] for i in range(len(padded) - n + 1) if (g := padded[i:i + n]) in grams]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple(sum(costs) / len(found) for costs in zip(*found))
+        return (0.0,) * len(self.languages)
 
-    def predict(self, text: str, seen: dict[str, np.ndarray]) -> tuple[str, float]:
+    def predict(self, text: str, seen: dict[str, tuple[float, ...]]) -> tuple[str, float]:
         """Language of ``text`` and its share of the likelihood; ``seen`` keeps word costs."""
         words = WORDS.findall(text.lower())
         if not words or not self.languages:
@@ -53,10 +54,9 @@ class LanguageModel:
         for word in words:
             if word not in seen:
                 seen[word] = self.word_costs(word)
-        total = np.sum([seen[w] for w in words], axis=0)
-        share = np.exp(total.min() - total)
-        best = int(np.argmin(total))
-        return self.languages[best], float(share[best] / share.sum())
+        total = [sum(costs) for costs in zip(*[seen[w] for w in words])]
+        least = min(total)
+        return self.languages[total.index(least)], 1 / sum(math.exp(least - cost) for cost in total)
 
 
 def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", max_docs: int = 20_000,
@@ -108,7 +108,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel,
     does every text under a model that has learnt nothing. Repeated rows are all returned.
     """
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, np.ndarray] = {}
+        seen: dict[str, tuple[float, ...]] = {}
         for batch in batches:
             found = [model.predict(t.as_py(), seen) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(

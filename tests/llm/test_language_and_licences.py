@@ -22,10 +22,10 @@ def test_held_out_accuracy(corpus):
 
 def test_backoff_goes_from_words_to_shorter_grams():
     model = language.LanguageModel(["a", "b"], {0: {"word": (1.0, 2.0)}, 2: {"xy": (3.0, 1.0)}, 1: {"z": (1.0, 5.0)}})
-    assert model.word_costs("word").tolist() == [1, 2]
-    assert model.word_costs("xyz").tolist() == [3, 1]
-    assert model.word_costs("zz").tolist() == [1, 5]
-    assert model.word_costs("q").tolist() == [0, 0]
+    assert list(model.word_costs("word")) == [1, 2]
+    assert list(model.word_costs("xyz")) == [3, 1]
+    assert list(model.word_costs("zz")) == [1, 5]
+    assert list(model.word_costs("q")) == [0, 0]
     assert model.predict("Word xyz", {})[0] == "b"
 
 
