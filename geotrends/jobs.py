@@ -21,6 +21,7 @@ from geotrends.sources.tables import (
     RecordStore,
     RejectStore,
     StatusRejectStore,
+    Storage,
     read_table,
     table_path,
 )
@@ -121,6 +122,11 @@ def top_tags_per_place(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_tags_per_place(_docs(spark, root), _places(spark, root))
 
 
+def local_tags_per_place(spark: SparkSession, root: str) -> DataFrame:
+    """The 40 hashtags most typical of every valid report centre, against the whole store."""
+    return reports.local_tags_per_place(_docs(spark, root), _places(spark, root))
+
+
 def top_words_per_place(spark: SparkSession, root: str) -> DataFrame:
     """Top 40 words within the radius of every valid report centre."""
     return reports.top_words_per_place(_docs(spark, root), _places(spark, root))
@@ -235,6 +241,19 @@ def compact_docs(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.compacted_docs(maintenance.compact_docs(_docs(spark, root), path))
 
 
+def purge_deleted_docs(spark: SparkSession, root: str) -> DataFrame:
+    """The document table without documents whose status was deleted, written as a new store."""
+    out = run_dir(spark, "purge_deleted_docs")
+    kept, _ = maintenance.purge_deleted_docs(_docs(spark, root), _latest(spark, root), f"{out}/docs", f"{out}/removed")
+    return kept
+
+
+def copy_store(spark: SparkSession, root: str) -> DataFrame:
+    """The document table copied into JSON text, one object of non-null fields per document."""
+    target = Storage(f"{run_dir(spark, 'copy_store')}/docs", "json", {"ignoreNullFields": "true"})
+    return maintenance.copy_table(spark, Storage(table_path(root, "docs")), target)
+
+
 # Refresh ----------------------------------------------------------------------------
 
 # Seed and fraction of the repeatable key-hash sample used by the registered refresh jobs;

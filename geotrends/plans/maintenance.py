@@ -1,17 +1,21 @@
-"""Batch maintenance of the document store: backfill, compaction, location checks."""
+"""Batch maintenance of the document store: backfill, compaction, purges, copies, location checks."""
 
 from __future__ import annotations
 
+import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from geotrends.functions import parse_location
+from geotrends.functions import parse_id, parse_location
 from geotrends.operators.documents import to_docs
 from geotrends.operators.nearby import point_cell, point_columns
 from geotrends.schemas import DOC_FIELDS, DOCS
-from geotrends.sources.tables import DocStore, merged_folder
+from geotrends.sources.tables import DocStore, Storage, merged_folder
+
+log = logging.getLogger(__name__)
 
 # Target size of a compacted file.
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
@@ -87,6 +91,35 @@ def compacted_docs(compacted: DataFrame) -> DataFrame:
     return compacted.select(*DOC_FIELDS, "write_id")
 
 
+def purge_deleted_docs(docs: DataFrame, latest: DataFrame, path: str, removed_path: str) -> tuple[DataFrame, int]:
+    """Write the documents whose status still exists as a new store at ``path``.
+
+    A document goes when its docid is a status id that ``latest`` does not have; one whose
+    docid is not an id cannot be looked up and stays. The removed docids, once for each removed
+    row and without their content, are written to ``removed_path``. Only docids are looked up,
+    so the documents themselves are shuffled only when the removed docids are too many to
+    broadcast. Both paths must be new. Returns the new table and the number of removed rows.
+    """
+    spark = docs.sparkSession
+    ids = docs.select("docid", parse_id(F.col("docid")).alias("id")).where("id IS NOT NULL")
+    ids.join(latest.select("id"), "id", "left_anti").select("docid").write.mode("errorifexists").parquet(removed_path)
+    removed = spark.read.parquet(removed_path)
+    kept = docs.select(*DOCS.fieldNames()).join(removed.distinct(), "docid", "left_anti")
+    kept.write.mode("errorifexists").parquet(merged_folder(path, "purged"))
+    n_removed = removed.count()
+    log.info("Removed %d documents of deleted statuses", n_removed)
+    return DocStore(spark, path).read(), n_removed
+
+
+def copy_table(spark: SparkSession, source: Storage, target: Storage, schema: StructType = DOCS) -> DataFrame:
+    """Copy a whole table from one storage to another and return it read back.
+
+    Rows, repeats and nulls are kept. The target must be new; the source is only read.
+    """
+    target.write(source.read(spark, schema).select(*schema.fieldNames()))
+    return target.read(spark, schema)
+
+
 def arrival_delay_profile(statuses: DataFrame, late_after_seconds: int = 3600,
                           accuracy: int = 10000) -> DataFrame:
     """How late statuses land after they are posted, per UTC day of landing.

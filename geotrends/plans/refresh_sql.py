@@ -11,6 +11,11 @@ SELECT s.docid, CASE WHEN s.id IS NULL THEN 'invalid_id' ELSE 'not_found' END AS
 FROM sampled s LEFT JOIN latest_statuses l ON l.id = s.id
 WHERE l.id IS NULL"""
 
+PURGE_DELETED_DOCS = """
+SELECT docid, message, hashTags, location, write_id
+FROM (SELECT *, CASE WHEN regexp_full_match(docid, '[+-]?[0-9]+') THEN try_cast(docid AS BIGINT) END AS id FROM docs)
+WHERE id IS NULL OR id IN (SELECT id FROM latest_statuses)"""
+
 REFRESH_SWEEP = """
 WITH ids AS (SELECT DISTINCT docid FROM docs),
 hits AS (

@@ -144,6 +144,27 @@ def top_tags_per_place(docs: DataFrame, places: DataFrame, k: int = DEFAULT_K) -
     return ranked.select("place_id", F.col("rank").cast("int"), "tag", "cnt")
 
 
+def local_tags_per_place(docs: DataFrame, places: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Per valid centre, the k hashtags whose share there most exceeds their share in the store.
+
+    Shares count all tag occurrences, in the store also those of documents without a point.
+    Output: (place_id, rank, tag, cnt, share, store_share); tags that are not above their
+    share in the store are left out.
+    """
+    store = count_by(tag_tokens(docs.select("hashTags")), ["tag"], "store_cnt")
+    store_total = store.agg(F.sum("store_cnt").alias("n")).scalar()
+    near = count_by(tags_near_places(docs, places), ["place_id", "tag"])
+    totals = near.groupBy("place_id").agg(F.sum("cnt").alias("total"))
+    counts = near.join(totals, "place_id").join(store, "tag").withColumn("store_total", store_total)
+    # Within a centre the shares differ as these whole numbers do, which decimals hold exactly.
+    excess = (F.col("cnt").cast("decimal(19,0)") * F.col("store_total").cast("decimal(18,0)")
+              - F.col("store_cnt").cast("decimal(19,0)") * F.col("total").cast("decimal(18,0)"))
+    above = counts.withColumn("excess", excess).where("excess > 0")
+    return top_k_per_group(above, ["place_id"], "tag", k, cnt="excess").select(
+        "place_id", F.col("rank").cast("int"), "tag", "cnt", (F.col("cnt") / F.col("total")).alias("share"),
+        (F.col("store_cnt") / F.col("store_total")).alias("store_share"))
+
+
 def top_words_per_place(docs: DataFrame, places: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Per valid centre, ranks 1..k of its words: (place_id, rank, word, cnt)."""
     near = docs_near_places(docs.select(*DOC_FIELDS), places)

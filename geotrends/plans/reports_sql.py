@@ -138,3 +138,16 @@ ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY place_id, day ORDER BY change DESC, tag) AS INTEGER) AS rank
   FROM joined WHERE change > 0)
 SELECT place_id, day, rank, tag, cnt, prev_cnt, change FROM ranked WHERE rank <= 10"""
+
+LOCAL_TAGS_PER_PLACE = f"""WITH {PLACE_NEAR},{_tags('place_near', 'place_id,')},
+store_tags AS (SELECT unnest({split("coalesce(hashTags, '')")}) AS tag FROM docs),
+store AS (SELECT tag, count(*) AS store_cnt FROM store_tags GROUP BY tag),
+near AS (SELECT place_id, tag, count(*) AS cnt FROM tags GROUP BY ALL),
+counts AS (
+  SELECT *, sum(cnt) OVER (PARTITION BY place_id) AS total, (SELECT count(*) FROM store_tags) AS store_total
+  FROM near JOIN store USING (tag)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY cnt * store_total - store_cnt * total DESC, tag) AS rank
+  FROM counts WHERE cnt * store_total > store_cnt * total)
+SELECT place_id, rank::INTEGER AS rank, tag, cnt, cnt / total AS share, store_cnt / store_total AS store_share
+FROM ranked WHERE rank <= 40"""

@@ -10,6 +10,7 @@ folder of the same table, so a compacted store can be appended to like any other
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+@dataclass(frozen=True)
+class Storage:
+    """Where and how a table is stored: location, format name and the format's options."""
+
+    path: str
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table with the columns of ``schema``; text formats do not guess types."""
+        return spark.read.format(self.format).options(**self.options).schema(schema).load(self.path)
+
+    def write(self, rows: DataFrame) -> None:
+        """Write ``rows`` as a new table."""
+        rows.write.format(self.format).options(**self.options).mode("errorifexists").save(self.path)
+
+
 # Folders with the rows of many writes begin with this; no write id may.
 MERGED = "merged-"
 

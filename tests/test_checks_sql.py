@@ -15,6 +15,9 @@ CASES = [
     ("stringify_records", quality_sql.STRINGIFY_RECORDS),
     ("records_to_docs", quality_sql.RECORDS_TO_DOCS),
     ("compact_docs", quality_sql.COMPACT_DOCS),
+    ("copy_store", quality_sql.COMPACT_DOCS),
+    ("purge_deleted_docs", refresh_sql.PURGE_DELETED_DOCS),
+    ("local_tags_per_place", reports_sql.LOCAL_TAGS_PER_PLACE),
     ("refresh_rejects", refresh_sql.REFRESH_REJECTS),
     ("refresh_sweep", refresh_sql.REFRESH_SWEEP),
     ("stream_top_tags_nearby", reports_sql.TOP_TAGS_NEARBY_STATUSES),

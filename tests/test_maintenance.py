@@ -10,7 +10,7 @@ from geotrends.operators.nearby import near_docs
 from geotrends.operators.quality import quarantine_statuses
 from geotrends.plans import maintenance
 from geotrends.schemas import DOC_FIELDS
-from geotrends.sources.tables import DocStore, read_table
+from geotrends.sources.tables import DocStore, Storage, read_table
 from tests.conftest import data_root, session_conf
 from tests.test_streaming import multiset
 
@@ -146,3 +146,30 @@ def test_compaction_sizes_files_by_bytes(spark, root):
     assert multiset(maintenance.compacted_docs(compacted)) == multiset(docs)
     # About four files of the input's bytes per row each; compression makes them vary.
     assert 2 <= len(compacted.inputFiles()) <= 8
+
+
+DOC_ROW = "docid string, message string, hashTags string, location string, write_id string"
+
+
+def test_purge_removes_only_documents_of_deleted_statuses(spark):
+    docs = spark.createDataFrame([("1", "here", "", None, "w"), ("+1", "here", "", None, "w"), ("2", "gone", "", None, "w"),
+                                  ("2", "gone", "", None, "w"), ("x", "no id", None, None, "w")], DOC_ROW)
+    latest = spark.createDataFrame([(1,), (3,)], "id long")
+    out = tempfile.mkdtemp(prefix="purge-", dir="/tmp")
+    kept, n_removed = maintenance.purge_deleted_docs(docs, latest, f"{out}/docs", f"{out}/removed")
+    assert sorted(r.docid for r in kept.collect()) == ["+1", "1", "x"]
+    assert n_removed == 2
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/removed").collect()] == [("2",), ("2",)]
+    again, n_removed = maintenance.purge_deleted_docs(kept, latest, f"{out}/again", f"{out}/removed-again")
+    assert n_removed == 0 and multiset(again) == multiset(kept)
+
+
+def test_copies_in_other_formats_keep_text_and_nulls(spark):
+    # Made-up texts that careless formats change.
+    texts = ["", " a ", "tab\tline\r\nend\u2028", '"quoted\\"', "007", "\u00a0e\u0301\U0001f600", None]
+    docs = spark.createDataFrame([(str(i), t, t, None, "w") for i, t in enumerate([*texts, "007", None])], DOC_ROW)
+    out = tempfile.mkdtemp(prefix="copy-", dir="/tmp")
+    places = [Storage(f"{out}/a"), Storage(f"{out}/b", "json", {"compression": "gzip"}), Storage(f"{out}/c", "orc")]
+    places[0].write(docs)
+    for source, target in zip(places, places[1:]):
+        assert multiset(maintenance.copy_table(spark, source, target)) == multiset(docs)
