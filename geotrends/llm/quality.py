@@ -18,6 +18,7 @@ SPACE = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 TOKEN = r"[\p{L}\p{M}\p{N}_]+|[^\s\p{L}\p{M}\p{N}_]+"
 BUCKETS = 1 << 16
+# Words in a window that counts as repeated; with_counts() doubles runs of words up to it.
 WINDOW = 8
 
 # Counts that with_counts() adds.
@@ -37,8 +38,10 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = whole_text(text_col)
     word_hash = free_name(docs, "word_hashes")
 
-    def window_at(i: Column) -> Column:
-        return F.xxhash64(*[F.get(F.col(word_hash), i + k) for k in range(WINDOW)])
+    def twice_as_long(hashes: str, length: int) -> Column:
+        """Hashes of runs of 2 * ``length`` words from those of ``length`` words, one for each start."""
+        following = F.slice(hashes, length + 1, F.size(hashes))
+        return F.slice(F.zip_with(hashes, following, lambda a, b: F.xxhash64(a, b)), 1, F.size(following))
 
     def same(a: Column, b: Column) -> Column:
         return F.coalesce(a["hash"] == b["hash"], F.lit(False))
@@ -56,8 +59,9 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .withColumn("word_chars", F.length(F.array_join(words, "")).cast("long"))
         .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
         .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
-        .withColumn(windows, F.when(F.size(word_hash) >= WINDOW, F.transform(
-            F.sequence(F.lit(0), F.size(word_hash) - WINDOW), window_at)))
+        .withColumn(windows, twice_as_long(word_hash, 1))
+        .withColumn(windows, twice_as_long(windows, 2))
+        .withColumn(windows, twice_as_long(windows, 4))
         .withColumn(ordered, F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.array_sort(F.transform(
             windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
         .withColumn(repeats, F.array_sort(F.transform(F.filter(
