@@ -80,3 +80,17 @@ def rejects(looked_up: DataFrame, key: str = "docid", keep: list[str] | tuple =
     """(key, reason) for every sampled row that was not refreshed."""
     return looked_up.where(F.col("outcome") != "refreshed").select(
         key, F.col("outcome").alias("reason"), *keep)
+
+
+def unknown_ids(docs: DataFrame, latest: DataFrame) -> DataFrame:
+    """(docid, reason) for every row whose docid is not an id or has no current status.
+
+    One scan of each side and one join on ids alone. A docid that is not an id gets a
+    scattered key in the join, so such rows spread over tasks, and keeps its own reason
+    whatever that key meets. ``latest`` must hold every id once.
+    """
+    key = F.coalesce("_id", F.xxhash64("docid", F.spark_partition_id()))
+    keyed = docs.select("docid", parse_id(F.col("docid")).alias("_id")).withColumn("_key", key)
+    joined = keyed.join(latest.select(F.col("id").alias("_key"), F.lit(True).alias("_known")), "_key", "left")
+    reason = F.when(F.col("_id").isNull(), INVALID_ID).when(F.col("_known").isNull(), NOT_FOUND)
+    return joined.select("docid", reason.alias("reason")).where("reason IS NOT NULL")

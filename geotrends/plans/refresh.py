@@ -25,6 +25,7 @@ from geotrends.operators.refresh import (
     refreshed_records,
     rejects,
     sample_by_key,
+    unknown_ids,
 )
 from geotrends.plans.reports import preview_lines
 from geotrends.schemas import DOCS
@@ -71,8 +72,9 @@ def refresh_docs(docs: DataFrame, latest: DataFrame, store: DocStore, reject_sto
     preview = preview_lines(docs_in, 5)
     for line in preview:
         log.info("stored document %s", line)
-    sampled = _sample(docs_in, F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
-    looked_up = lookup_current(sampled, latest, F.col("docid")).persist(StorageLevel.MEMORY_AND_DISK)
+    sampled = _sample(docs_in.select("docid"), F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
+    looked_up = lookup_current(sampled, latest, F.col("docid")).drop("_cur_fields").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(refreshed_docs(looked_up), write_id)
         reject_store.append(rejects(looked_up), write_id)
@@ -87,8 +89,7 @@ def refresh_docs(docs: DataFrame, latest: DataFrame, store: DocStore, reject_sto
 
 def refresh_rejects(docs: DataFrame, latest: DataFrame, seed: int = 42, fraction: float = 0.1) -> DataFrame:
     """The sampled rows a refresh cannot update, as (docid, reason), without writing."""
-    sampled = sample_by_key(docs, F.col("docid"), seed, fraction)
-    return rejects(lookup_current(sampled, latest, F.col("docid")))
+    return unknown_ids(sample_by_key(docs.select("docid"), F.col("docid"), seed, fraction), latest)
 
 
 def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_store: RejectStore,
@@ -101,8 +102,8 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
     Failed lookups keep their old rows. The input is never overwritten.
     """
     write_id = f"refresh-{run_id}"
-    sampled = _sample(docs, F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
-    looked_up = lookup_current(sampled, latest, F.col("docid"), broadcast_keys_limit).persist(
+    sampled = _sample(docs.select("docid"), F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
+    looked_up = lookup_current(sampled, latest, F.col("docid"), broadcast_keys_limit).drop("_cur_fields").persist(
         StorageLevel.MEMORY_AND_DISK)
     hits = None
     try:
@@ -142,9 +143,10 @@ def refresh_records(records: DataFrame, latest: DataFrame, store: RecordStore,
     write_id = f"refresh-{run_id}"
     records_in = records.where(F.col("write_id") != F.lit(write_id)) if "write_id" in records.columns else records
     docid = field_or_default(F.col("fields"), "docid", "")
-    keyed = records_in.withColumn("docid", docid)
+    keyed = records_in.select("doc_key", docid.alias("docid"))
     sampled = _sample(keyed, F.col("docid"), seed, fraction).persist(StorageLevel.MEMORY_AND_DISK)
-    looked_up = lookup_current(sampled, latest, F.col("docid")).persist(StorageLevel.MEMORY_AND_DISK)
+    looked_up = lookup_current(sampled, latest, F.col("docid")).select("doc_key", "_cur_fields", "outcome").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(refreshed_records(looked_up), write_id)
         reject_store.append(rejects(looked_up, key="doc_key"), write_id)
@@ -194,11 +196,15 @@ def sweep_schedule(docs: DataFrame, fraction: float = 0.1, max_rounds: int = 200
         "docid", first_round(F.col("docid"), fraction, max_rounds).alias("first_round"))
 
 
-def _done_rounds(spark, progress_path: str) -> set[int]:
+def _swept(spark, progress_path: str) -> DataFrame:
+    """(docid, round, pass) of every docid that a sweep has handled; empty before its first round."""
+    schema = "docid string, round int, pass int"
     try:
-        return {r.round for r in spark.read.parquet(progress_path).select("round").distinct().collect()}
-    except AnalysisException:
-        return set()
+        return spark.read.schema(schema).parquet(progress_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _chunks(rounds: list[int], rows_per_round: dict[int, int], target_rows: int) -> list[list[int]]:
@@ -224,35 +230,38 @@ def refresh_sweep(docs: DataFrame, latest: DataFrame, store: DocStore, reject_st
     sweep itself are never input. A row's round is a function of its docid, computed
     once per row, so consecutive rounds run together in Spark jobs of about
     ``rows_per_job`` rows (sampled rows shrink by a tenth per round), each writing every
-    round under its own write id ``sweep-<run_id>-r<r>``. Finished rounds are recorded at
-    ``progress_path``; a restarted sweep skips them and continues at the first
-    unfinished one. Returns the schedule (docid, first_round).
+    round under its own write id ``sweep-<run_id>-r<r>``. The docids of finished rounds are
+    recorded at ``progress_path``. A restarted sweep leaves those out, so it continues at the
+    first unfinished round; documents stored since under new docids get their round too, as a
+    further pass with its own write id ``sweep-<run_id>-r<r>-<pass>``. Only docids are kept
+    between rounds, never texts. Returns the schedule (docid, first_round).
     """
     spark = docs.sparkSession
-    prefix = f"sweep-{run_id}-r"
-    docs_in = docs.where(~F.col("write_id").startswith(F.lit(f"sweep-{run_id}-")))
-    rows = docs_in.withColumn("_round", first_round(F.col("docid"), fraction, max_rounds)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    docids = docs.where(~F.col("write_id").startswith(F.lit(f"sweep-{run_id}-"))).select("docid")
+    swept = _swept(spark, progress_path)
+    # At most max_rounds small rows reach the driver, here and below.
+    passes = {r["round"]: r["last"] + 1 for r in swept.groupBy("round").agg(F.max("pass").alias("last")).collect()}
+    # Checkpointed, so rounds recorded below do not change what the rows are computed from.
+    rows = docids.join(swept.select("docid").checkpoint(), "docid", "left_anti") if passes else docids
+    rows = rows.withColumn("_round", first_round(F.col("docid"), fraction, max_rounds)).where(
+        "_round IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+    next_pass = [passes.get(r, 0) for r in range(1, max_rounds + 1)]
+    write_ids = [f"sweep-{run_id}-r{r}" + (f"-{n}" if n else "") for r, n in enumerate(next_pass, 1)]
     try:
-        # At most max_rounds + 1 small rows reach the driver.
         per_round = {r["_round"]: r["count"] for r in rows.groupBy("_round").count().collect()}
-        never = per_round.pop(None, 0)
-        last_round = max_rounds if (never or not per_round) else max(per_round)
-        done = _done_rounds(spark, progress_path)
-        todo = [r for r in range(1, last_round + 1) if r not in done]
-        for chunk in _chunks(todo, per_round, max(1, rows_per_job)):
+        for chunk in _chunks(sorted(per_round), per_round, max(1, rows_per_job)):
             part = rows.where(F.col("_round").isin(chunk))
-            looked_up = lookup_current(part, latest, F.col("docid")).withColumn(
-                "write_id", F.concat(F.lit(prefix), F.col("_round").cast("string"))).persist(
-                    StorageLevel.MEMORY_AND_DISK)
+            looked_up = lookup_current(part, latest, F.col("docid")).drop("_cur_fields").withColumn(
+                "write_id", F.get(F.lit(write_ids), F.col("_round") - 1)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 store.append(refreshed_docs(looked_up, keep=["write_id"]))
                 reject_store.append(rejects(looked_up, keep=["write_id"]))
             finally:
                 looked_up.unpersist()
-            spark.createDataFrame([(r,) for r in chunk], "round int").write.mode("append").parquet(progress_path)
+            done = part.distinct().select("docid", F.col("_round").alias("round"),
+                                          F.get(F.lit(next_pass), F.col("_round") - 1).alias("pass"))
+            done.write.mode("append").parquet(progress_path)
             log.info("sweep %s finished rounds %d..%d", run_id, chunk[0], chunk[-1])
-        schedule = rows.groupBy("docid").agg(F.min("_round").cast("int").alias("first_round"))
-        return schedule.checkpoint(eager=True)
     finally:
         rows.unpersist()
+    return sweep_schedule(docids, fraction, max_rounds).checkpoint(eager=True)

@@ -39,7 +39,10 @@ def read_snapshot(spark: SparkSession, path: str, before: int | None = None) ->
             snaps = spark.read.parquet(path)
         else:
             snaps = spark.read.parquet(f"{path}/slot={(before - 1) % 2}").where(F.col("batch_id") < before)
-    except AnalysisException:
+    except AnalysisException as error:
+        # The second condition is a slot whose first write was cut off.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     newest = snaps.agg(F.max("batch_id")).first()[0]
     if newest is None:

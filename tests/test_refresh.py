@@ -118,6 +118,24 @@ def test_sweep_resumes_after_the_last_finished_round(spark, tables):
     assert Counter(tuple(r) for r in dry.collect()) == Counter(tuple(r) for r in schedule.collect())
 
 
+def test_sweep_refreshes_documents_stored_after_it_began(spark, tables):
+    docs, latest, _ = tables
+    out = fresh("sweep-late")
+    store, rejects = DocStore(spark, f"{out}/docs"), RejectStore(spark, f"{out}/rej")
+    # Half of the docids are there at first; the others are stored before the restart.
+    early = docs.where(F.crc32("docid") % 2 == 0)
+    refresh.refresh_sweep(early, latest, store, rejects, f"{out}/progress", "s", max_rounds=30)
+    refresh.refresh_sweep(docs, latest, store, rejects, f"{out}/progress", "s", max_rounds=30)
+    schedule = refresh.sweep_schedule(docs, max_rounds=30).where("first_round IS NOT NULL")
+    assert store.read().count() + rejects.read().count() == docs.join(schedule, "docid").count()
+
+
+def test_rejects_read_each_table_once(spark, tables):
+    docs, latest, _ = tables
+    plan = refresh.refresh_rejects(docs, latest)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2 and plan.count("Join ") == 1
+
+
 def test_lookup_without_broadcast_matches_broadcast_with_a_hot_id(spark, tables):
     docs, latest, _ = tables
     base = docs.select("docid", "message", "hashTags", "location")
