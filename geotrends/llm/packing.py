@@ -2,8 +2,8 @@
 
 Documents are encoded and cut into pieces no longer than a sequence. Packing itself only
 needs the histogram of piece lengths, which has at most one entry per length however large
-the corpus is: lengths are placed longest first, each into the emptiest packs that hold it,
-and only counts of packing patterns are kept. The patterns are then joined back to the
+the corpus is: lengths are placed longest first, each into the emptiest packs that hold it
+and then into new packs filled with it, and only counts of packing patterns are kept. The patterns are then joined back to the
 pieces by each piece's rank among those of its length.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -61,16 +62,25 @@ def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int
         left = histogram[length]
         if not 0 < length <= capacity:
             raise ValueError(f"a piece of length {length} can't be packed")
-        for space in sorted((s for s in by_space if s >= length), reverse=True):
+        # Packs that just took a piece are open again, with less space.
+        open_spaces = [-s for s, packs in by_space.items() if packs and s >= length]
+        heapify(open_spaces)
+        while left and open_spaces:
+            space = -heappop(open_spaces)
             while left and by_space[space]:
                 count, lengths = by_space[space].pop()
                 used = min(count, left)
                 left -= used
+                if space - length >= length and not by_space[space - length]:
+                    heappush(open_spaces, length - space)
                 by_space[space - length].append((used, (*lengths, length)))
                 if count > used:
                     by_space[space].append((count - used, lengths))
-        if left:
-            by_space[capacity - length].append((left, (length,)))
+        # New packs are filled with this length; the last one may hold fewer.
+        full, rest = divmod(left, capacity // length)
+        for count, n in ((full, capacity // length), (1, rest)):
+            if count and n:
+                by_space[capacity - n * length].append((count, (length,) * n))
     return [pattern for patterns in by_space.values() for pattern in patterns]
 
 

@@ -1,5 +1,6 @@
 """Encoding, packing and token totals against the tokenizers library and plain Python."""
 
+import math
 import os
 import random
 import zlib
@@ -73,6 +74,17 @@ def test_patterns_hold_every_piece(seed):
     assert packing.packing_patterns({}, 100) == []
 
 
+@pytest.mark.parametrize("length", [100, 150, 400, 700])
+def test_frequent_lengths_share_sequences(length):
+    equal = sum(count for count, _ in packing.packing_patterns({length: 1000}, 2048))
+    assert equal == math.ceil(1000 / (2048 // length))
+    r = random.Random(length)
+    histogram = Counter(r.randint(20, 900) for _ in range(2000))
+    histogram[length] += 1000  # a third of all pieces
+    patterns = packing.packing_patterns(histogram, 2048)
+    assert sum(n * count for n, count in histogram.items()) > 0.95 * 2048 * sum(count for count, _ in patterns)
+
+
 def test_sequences_are_gapless_and_whole(spark):
     docs = clashing(documents(spark, odd_texts() * 4), "id", "part", "rank", "before", "place", "offset")
     pieces = packing.token_pieces(docs, OURS, 64, 1).withColumn("part", packing.F.lit(1))
