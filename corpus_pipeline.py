@@ -22,7 +22,7 @@ from geotrends.session import run_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that are too short, repeat themselves or read unlike clean text."""
-    return with_verdict(docs, spotless(), LEAST_LOG_RATIO).where("kept").select(*docs.columns)
+    return with_verdict(docs, spotless(), LEAST_LOG_RATIO, lang_col="lang").where("kept").select(*docs.columns)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Which documents the quality rules keep, with the counts behind the verdict."""
-    judged = quality.with_verdict(_documents(spark, root), quality.spotless(), LEAST_LOG_RATIO)
+    judged = quality.with_verdict(_documents(spark, root), quality.spotless(), LEAST_LOG_RATIO, lang_col="lang")
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "llr")
 
 

@@ -2,7 +2,8 @@
 
 Two multinomials over hashed word n-grams are counted from the whole corpus: one over all
 documents, one over the trusted ones. A document's score is the mean log-likelihood ratio of
-its n-grams between the two, so long and short documents compare. Every document is kept or
+its n-grams between the two, so long and short documents compare. Each language can have its
+own pair, so that one with few trusted documents is not marked down for its words. Every document is kept or
 rejected by a fixed threshold on that mean.
 """
 
@@ -88,40 +89,54 @@ def ngram_buckets(text: Column, hashes: str) -> tuple[Column, Column]:
     return tokens, F.concat(single, pairs)
 
 
-def log_ratios(docs: DataFrame, trusted: Column, text_col: str = "text") -> DataFrame:
-    """One row with ``ratios``: per bucket, the log of its share among trusted documents to that among all.
+def language_key(lang_col: str | None) -> Column:
+    """The language whose ratios a document uses; those without one share the empty string."""
+    return F.lit("") if lang_col is None else F.coalesce(F.col(lang_col), F.lit(""))
 
-    Counts cover every document; each task sends at most one row per bucket. Shares are
-    smoothed by one, so an empty table gives ratios of zero.
+
+def log_ratios(docs: DataFrame, trusted: Column, text_col: str = "text", lang_col: str | None = None) -> DataFrame:
+    """One row with ``tables``: the ``ratios`` of every ``lang``, or a single table without ``lang_col``.
+
+    Ratios are, per bucket, the log of its share among trusted documents to that among all.
+    Counts cover every document; each task sends at most one row per language and bucket.
+    Shares are smoothed by one. A table takes half a megabyte.
     """
     tokens, buckets = ngram_buckets(whole_text(text_col), "hashes")
-    grams = (docs.select(F.coalesce(trusted, F.lit(False)).cast("long").alias("trusted"), tokens.alias("hashes"))
-             .select("trusted", F.explode(buckets).alias("bucket")))
-    counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("trusted").alias("n_trusted"))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    filled = every.join(counts, "bucket", "left").na.fill(0)
-    row = filled.agg(
+    lang = language_key(lang_col).alias("lang")
+    grams = (docs.select(lang, F.coalesce(trusted, F.lit(False)).cast("long").alias("trusted"), tokens.alias("hashes"))
+             .select("lang", "trusted", F.explode(buckets).alias("bucket")))
+    counts = grams.groupBy("lang", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("trusted").alias("n_trusted"))
+    every = docs.select(lang).distinct().crossJoin(
+        docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")))
+    filled = every.join(counts, ["lang", "bucket"], "left").na.fill(0, ["n", "n_trusted"])
+    tables = filled.groupBy("lang").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "n", "n_trusted"))).alias("counts"),
         (F.sum("n") + BUCKETS).alias("total"), (F.sum("n_trusted") + BUCKETS).alias("total_trusted"))
-    return row.select(F.transform("counts", lambda c: F.log(
-        (c["n_trusted"] + 1) / F.col("total_trusted") / ((c["n"] + 1) / F.col("total")))).alias("ratios"))
+    ratios = F.transform("counts", lambda c: F.log(
+        (c["n_trusted"] + 1) / F.col("total_trusted") / ((c["n"] + 1) / F.col("total"))))
+    return tables.select("lang", ratios.alias("ratios")).agg(F.collect_list(F.struct("lang", "ratios")).alias("tables"))
 
 
-def with_verdict(docs: DataFrame, trusted: Column, threshold: float, text_col: str = "text") -> DataFrame:
+def with_verdict(docs: DataFrame, trusted: Column, threshold: float, text_col: str = "text",
+                 lang_col: str | None = None) -> DataFrame:
     """``docs`` with :data:`COUNTS`, ``base_failed``, ``llr`` and ``kept``.
 
     ``trusted`` is a condition on ``docs`` and its counts that picks the documents to learn
-    the target from. ``llr`` is the mean log-likelihood ratio of the document's n-grams;
+    the target from. ``llr`` is the mean log-likelihood ratio of the document's n-grams,
+    among the documents of its language if ``lang_col`` is given;
     ``kept`` tells whether it reaches ``threshold`` and the base rules pass. Texts without
     tokens have an ``llr`` of 0. Null texts count as empty and are rejected as too short. Repeated
     rows get the same verdict. Columns of the added names are replaced.
     """
     shared_dir(docs.sparkSession)
     counted = with_counts(docs, text_col)
-    ratios = log_ratios(counted, trusted, text_col).checkpoint()
+    ratios = log_ratios(counted, trusted, text_col, lang_col).checkpoint()
     hashes, table, grams = (free_name(docs, n) for n in ("token_hashes", "log_ratios", "gram_buckets"))
+    lang = language_key(lang_col)
     tokens, buckets = ngram_buckets(whole_text(text_col), hashes)
-    total = F.aggregate(F.col(grams), F.lit(0.0), lambda s, b: s + F.get(F.col(table), b))
+    own_table = F.filter(F.col(table), lambda t: t["lang"] == lang)
+    total = F.get(F.transform(own_table, lambda t: F.aggregate(
+        F.col(grams), F.lit(0.0), lambda s, b: s + F.get(t["ratios"], b))), F.lit(0))
     return (counted.withColumn(hashes, tokens).withColumn(grams, buckets).withColumn(table, ratios.scalar())
             .withColumn("base_failed", base_failed())
             .withColumn("llr", F.coalesce(F.try_divide(total, F.size(grams)), F.lit(0.0)))
@@ -132,5 +147,8 @@ def with_verdict(docs: DataFrame, trusted: Column, threshold: float, text_col: s
 
 
 def spotless() -> Column:
-    """Documents to trust where no labels are at hand: long enough, no symbols, no repeated line."""
-    return (F.col("n_words") >= 20) & (F.col("n_symbols") == 0) & (F.col("n_dup_lines") == 0)
+    """Documents to trust where no labels are at hand: long enough, with few symbols and repeated lines.
+
+    One of either in ten words is allowed, as footers and menus of clean pages have some.
+    """
+    return (F.col("n_words") >= 20) & (10 * F.greatest("n_symbols", "n_dup_lines") <= F.col("n_words"))

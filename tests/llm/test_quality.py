@@ -58,3 +58,15 @@ def test_clean_documents_stay_and_junk_goes(spark):
     kept = {r.text for r in quality.with_verdict(docs, quality.spotless(), -0.15).where("kept").collect()}
     assert kept == set(clean)
     assert quality.with_verdict(docs.limit(0), quality.spotless(), 0.0).count() == 0
+
+
+def test_common_footers_reject_no_clean_document(spark):
+    # Made-up pages: most of the rarer language, and all of one source, end in a line with symbols.
+    german = [prose(i, 60 + i % 50)[::-1] + "\nImpressum | Kontakt" * (i % 5 < 3) for i in range(5000, 5100)]
+    english = [prose(i, 60 + i % 50) + "\nHome | About us | Terms & conditions" * (i % 4 == 0) for i in range(300)]
+    tables = [" | ".join(prose(i, 80).split()) for i in range(2000, 2030)]
+    rows = [(t, lang) for lang, texts in (("de", german), ("en", english), ("en", tables), (None, german[:5])) for t in texts]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    judged = quality.with_verdict(docs, quality.spotless(), -0.15, lang_col="lang").collect()
+    assert len(judged) == len(rows)
+    assert {r.text for r in judged if not r.kept} == set(tables)
