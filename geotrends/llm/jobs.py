@@ -51,7 +51,8 @@ def token_totals_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version, kept up to date by deltas.
 
     Documents enter the totals when they land, with a token count estimated from their
-    length; encoding revises the counts; documents labelled toxic are then taken out.
+    length; encoding revises the counts. Documents labelled toxic are taken out for a review
+    and put back after it, so the totals cover the whole table.
     """
     docs = _documents(spark, root)
     shared_dir(spark)
@@ -59,11 +60,13 @@ def token_totals_by_source(spark: SparkSession, root: str) -> DataFrame:
     landed = docs.select("doc_id", "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"),
                          F.coalesce(F.floor(F.col("n_chars") / 4), F.lit(0)).alias("tokens"))
     toxic = spark.read.parquet(f"{root}/labels.parquet").where("toxic = 1").select("doc_id")
+    reviewed = exact_counts.join(toxic, "doc_id", "left_semi")
 
     totals = token_totals.TokenTotals(spark, run_dir(spark, "token_totals"))
     totals.commit("landed", token_totals.changes(landed.limit(0), landed))
     totals.commit("encoded", token_totals.changes(landed, exact_counts))
-    totals.commit("toxic", token_totals.changes(exact_counts.join(toxic, "doc_id", "left_semi"), landed.limit(0)))
+    totals.commit("withdrawn", token_totals.changes(reviewed, landed.limit(0)))
+    totals.commit("restored", token_totals.changes(landed.limit(0), reviewed))
     return totals.read()
 
 

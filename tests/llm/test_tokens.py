@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from geotrends.llm import bpe, packing, token_totals
+from geotrends.llm import bpe, jobs, packing, token_totals
 from geotrends.llm.tokenizer import encode, load_tokenizer
 from tests.llm.rows import clashing, documents, odd_texts, prose
 
@@ -133,6 +133,19 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     assert +got == +want
 
 
+def test_registered_totals_cover_all_documents(spark, tmp_path):
+    docs = documents(spark)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "1 AS quality", "int(doc_id % 2) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    want = Counter()
+    for r in docs.collect():
+        want.update({(r.source, r.lang, "docs"): 1, (r.source, r.lang, "tokens"): len(ids_of(r.text))})
+    got = Counter()
+    for r in jobs.token_totals_by_source(spark, str(tmp_path)).collect():
+        got.update({(r.source, r.lang, "docs"): r.docs, (r.source, r.lang, "tokens"): r.tokens})
+    assert +got == +want
+
+
 def test_an_attempt_that_was_repeated_counts_once(spark, tmp_path, monkeypatch):
     counts = token_totals.token_counts(documents(spark), OURS, "v1")
     totals = token_totals.TokenTotals(spark, str(tmp_path / "totals"))
