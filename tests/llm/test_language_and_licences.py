@@ -68,3 +68,33 @@ def test_wrapped_notice_is_one_paragraph(spark):
     row, = licences.scan_licences(documents(spark, [text, "x"])).collect()
     assert (row.line, row.n_lines, row.licence, row.dice) == (2, 3, "BSD-3-Clause", 1.0)
     assert licences.scan_licences(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_unabridged_texts_are_named(spark):
+    texts = dict(licences.licence_texts())
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= texts.keys()
+    bare = {name: texts[name].split("END OF TERMS AND CONDITIONS")[0] for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0")}
+    cases = [*texts.items(), *bare.items(), ("MIT", " ".join(texts["MIT"].split()))]
+    docs = documents(spark, [f"A made-up readme.\n\n{text}\n\nThat was the licence." for _, text in cases])
+    order = {r.text: r.doc_id for r in docs.collect()}
+    found = {r.doc_id: r.licence for r in licences.scan_licences(docs).collect()}
+    assert [found.get(i) for i in order.values()] == [
+        next(name for name, text in cases if text in doc) for doc in order]
+    assert licences.scan_licences(docs).count() == len(cases)
+
+
+def test_two_texts_in_one_document():
+    index = licences.Templates(licences.licence_texts(), 0.8)
+    texts = dict(licences.licence_texts())
+    both = f"{texts['MIT']}\n\n{texts['BSD-2-Clause']}\n\n{texts['MIT']}"
+    assert [name for _, _, name, _ in licences.notices(both, index)] == ["MIT", "BSD-2-Clause", "MIT"]
+
+
+def test_file_notices_and_notices_in_prose(spark):
+    gpl2 = ("This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public "
+            "License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version.")
+    prose = "We wrote this tool for our own maps and use it daily. This project is licensed under the MIT License. Have fun with it."
+    row, = licences.scan_licences(documents(spark, [gpl2])).collect()
+    assert (row.licence, row.n_lines) == ("GPL-2.0", 4)
+    row, = licences.scan_licences(documents(spark, [f"Intro\n{prose}"])).collect()
+    assert (row.line, row.n_lines, row.licence, row.dice) == (1, 0, "MIT", 1.0)
