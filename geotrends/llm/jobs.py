@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.llm import bpe, exact, language, licences, packing, quality, repeats, sharding, simhash, token_totals
+from geotrends.llm import (
+    bpe,
+    exact,
+    language,
+    licences,
+    packing,
+    page_text,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    token_totals,
+)
 from geotrends.llm.columns import whole_text
 from geotrends.llm.tokenizer import load_tokenizer
 from geotrends.session import run_dir, shared_dir
@@ -107,3 +119,9 @@ def shards(spark: SparkSession, root: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", F.crc32(whole_text("text")).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, without what surrounds the article."""
+    return page_text.main_text(spark.read.parquet(f"{root}/pages.parquet")).withColumn(
+        "n_chars", F.length("text").cast("long"))
