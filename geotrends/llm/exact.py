@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrends.llm.columns import free_name, lower_ascii, whole_text
+from geotrends.session import shared_dir
 
 # A cut follows the end of a sentence or line whose next word starts with one of four letters
 # (about every 500 bytes of prose). Text without such a place is cut every 8,192 characters.
@@ -48,15 +49,19 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     together. An empty table gives an empty result. Other columns are not read.
     """
     norm = docs.select(F.col(id_col), lower_ascii(whole_text(text_col)).alias("norm_text"))
-    recipes = norm.select(
+    shared_dir(docs.sparkSession)
+    keyed = norm.select(
         F.col(id_col), F.sha2("norm_text", 256).alias("text_sha256"),
-        F.transform(chunks(F.col("norm_text")), chunk_id).alias("recipe")).persist()
-
-    doubtful = (recipes.select("recipe", F.explode("recipe").alias("chunk_id"))
-                .join(unverified_ids(norm, "norm_text"), "chunk_id", "left_semi")
-                .select("recipe").distinct().withColumn("doubtful", F.lit(True)))
-    keyed = (recipes.join(doubtful, "recipe", "left")
-             .withColumn("whole", F.when(F.col("doubtful"), F.col("text_sha256")).otherwise("")))
+        F.transform(chunks(F.col("norm_text")), chunk_id).alias("recipe"), F.lit("").alias("whole")).checkpoint()
+
+    unverified = unverified_ids(norm, "norm_text").checkpoint()
+    if not unverified.isEmpty():
+        doubtful = (keyed.select("recipe", F.explode("recipe").alias("chunk_id"))
+                    .join(unverified, "chunk_id", "left_semi")
+                    .select("recipe").distinct().withColumn("doubtful", F.lit(True)))
+        keyed = (keyed.join(doubtful, "recipe", "left")
+                 .withColumn("whole", F.when(F.col("doubtful"), F.col("text_sha256")).otherwise("")))
+    # Groups are counted in part before they move, and the join below may split a large one.
     groups = keyed.groupBy("recipe", "whole").agg(
         F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return keyed.join(groups, ["recipe", "whole"]).select(

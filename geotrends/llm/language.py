@@ -21,10 +21,18 @@ from geotrends.llm.columns import whole_text
 
 UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+")
-LONGEST_WORD = 50  # longer runs of letters teach nothing about a language
+LONGEST_WORD = 50  # longer runs of letters, as in scripts without spaces, are learnt in pieces
 KEPT_WORDS = 200_000  # unseen words whose costs a task keeps
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters; number signs such as fractions are not letters."""
+    runs = WORDS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
+
+
 @dataclass
 class LanguageModel:
     """Costs per language of words (key 0) and of character n-grams (key n)."""
@@ -46,7 +54,7 @@ class LanguageModel:
 
     def predict(self, text: str, seen: dict[str, tuple[float, ...]]) -> tuple[str, float]:
         """Language of ``text`` and its share of the likelihood; ``seen`` keeps word costs."""
-        words = WORDS.findall(text.lower())
+        words = letter_runs(text.lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
         if len(seen) > KEPT_WORDS:
@@ -60,18 +68,21 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", max_docs: int = 20_000,
-          max_entries: int = 10_000, longest_gram: int = 4) -> LanguageModel:
+          max_entries: int = 10_000, longest_gram: int = 4, max_languages: int = 200) -> LanguageModel:
     """Learns from documents with a language; rows with a null language or text are left out.
 
-    Counts come from about ``max_docs`` documents chosen by a hash of their text. At most
+    Counts come from about ``max_docs`` documents chosen by a hash of their text, as many of each
+    language as there are, up to its equal share. The ``max_languages`` languages with most
+    documents are learnt. At most
     ``max_entries`` of the most frequent words, and as many n-grams of each length, are kept
     per language, so the model's size does not depend on the corpus.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).na.drop()
-    share = min(1.0, max_docs / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("entry"))
-             .where(F.length("entry") <= LONGEST_WORD)
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    shares = [F.when(F.col("lang") == r["lang"], max_docs / len(sizes) / r["count"]) for r in sizes]
+    place = F.xxhash64("text", F.lit("sample")) / F.lit(2.0 ** 64) + 0.5  # evenly from 0 to 1
+    sample = rows.where(place < F.coalesce(*shares, F.lit(0.0)))
+    words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST_WORD}}}"), F.lit(0))).alias("entry"))
              .groupBy("lang", "entry").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit(0)).persist())
     padded = F.concat(F.lit(" "), "entry", F.lit(" "))
     grams = [
@@ -104,7 +115,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``lang_pred`` and ``score`` (0 to 1).
 
-    Only the text decides. Null texts and texts without letters get ``und`` and 0, and so
+    Only the text decides; of languages that cost the same, the first in order. Null texts and texts without letters get ``und`` and 0, and so
     does every text under a model that has learnt nothing. Repeated rows are all returned.
     """
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

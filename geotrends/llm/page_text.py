@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotrends.session import shared_dir
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -50,6 +52,7 @@ RAW = {tag: re.compile(f"</{tag}", re.IGNORECASE) for tag in ("script", "style",
 HEADING = re.compile("h[1-6]")
 
 NEARLY_ALL = 0.9  # share of the readable text that the main container must hold
+BROADCAST_BYTES = 64 << 20  # the paths of more hosts are joined by shuffling
 DEEPEST = 512  # elements nested deeper stand beside each other, as in browsers
 
 
@@ -285,10 +288,14 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["id", "url", "text"])
 
-    paths = host_paths(pages, url_col, html_col)
+    shared_dir(pages.sparkSession)
+    paths = host_paths(pages, url_col, html_col).checkpoint()
+    size = paths.agg(F.sum(F.octet_length("host") + F.octet_length("main_path") + 32)).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # then pages need not move
+        paths = F.broadcast(paths)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host_of(F.col(url_col)).alias("host"))
-    # Pages of one host can fill many partitions: the left side of this join may be split.
+    # Without a broadcast, Spark can split a host's pages over many tasks of this join.
     found = rows.join(paths, "host", "left").select("id", "url", "html", "main_path")
     kind = rows.schema["id"].dataType.simpleString()
     return (found.mapInArrow(extracted, f"id {kind}, url string, text string")

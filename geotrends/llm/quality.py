@@ -54,7 +54,7 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     return (
         docs.withColumn(words, F.array_remove(F.split(text, SPACE), ""))
-        .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, SPACE, "")) > 0))
+        .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")))
         .withColumn(word_hash, F.transform(words, lambda w: F.xxhash64(w)))
         .withColumn("n_words", F.size(words).cast("long"))
         .withColumn("word_chars", F.length(F.array_join(words, "")).cast("long"))
@@ -62,6 +62,8 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
         .withColumn(windows, twice_as_long(word_hash, 1))
         .withColumn(windows, twice_as_long(windows, 2))
+        # Without a repeated run of four words there is none of eight; most texts end here.
+        .withColumn(windows, F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.col(windows)))
         .withColumn(windows, twice_as_long(windows, 4))
         .withColumn(ordered, F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.array_sort(F.transform(
             windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
@@ -78,15 +80,31 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def ngram_buckets(text: Column, hashes: str) -> tuple[Column, Column]:
-    """Token hashes of ``text``, and from that column ``hashes`` the buckets of words and word pairs.
+def token_hashes(text: Column) -> Column:
+    """Hashes of the tokens: runs of letters and digits, or of other characters but white space."""
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
 
-    Tokens are runs of letters and digits, or of other characters but white space.
-    """
-    tokens = F.transform(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
-    single = F.transform(hashes, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(hashes, lambda h, i: F.pmod(F.xxhash64(h, F.get(F.col(hashes), i + 1)), F.lit(BUCKETS)).cast("int"))
-    return tokens, F.concat(single, pairs)
+
+def bucket(*hashes: Column) -> Column:
+    """Bucket of a word, or of a word and the next one (null after the last)."""
+    return F.pmod(hashes[0] if len(hashes) == 1 else F.xxhash64(*hashes), F.lit(BUCKETS)).cast("int")
+
+
+def ngram_buckets(hashes: str) -> Column:
+    """Buckets of all words and word pairs of a text whose token hashes are in column ``hashes``."""
+    return F.concat(F.transform(hashes, lambda h: bucket(h)),
+                    F.transform(hashes, lambda h, i: bucket(h, F.get(F.col(hashes), i + 1))))
+
+
+def sum_of_ratios(hashes: str, ratios: Column) -> Column:
+    """Sum of the ``ratios`` of the buckets that :func:`ngram_buckets` gives, without listing them."""
+    def add(done: Column, h: Column) -> Column:
+        pair = F.when(done["last"].isNull(), 0.0).otherwise(F.get(ratios, bucket(done["last"], h)))
+        return F.struct(h.alias("last"), (done["total"] + F.get(ratios, bucket(h)) + pair).alias("total"))
+
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(hashes, start, add, lambda done: done["total"] + F.get(
+        ratios, bucket(done["last"], F.lit(None).cast("long"))))
 
 
 def language_key(lang_col: str | None) -> Column:
@@ -95,16 +113,15 @@ def language_key(lang_col: str | None) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: Column, text_col: str = "text", lang_col: str | None = None) -> DataFrame:
-    """One row with ``tables``: the ``ratios`` of every ``lang``, or a single table without ``lang_col``.
+    """One row with ``tables``: a map from every ``lang`` to its ratios; without ``lang_col``, from "" only.
 
     Ratios are, per bucket, the log of its share among trusted documents to that among all.
     Counts cover every document; each task sends at most one row per language and bucket.
-    Shares are smoothed by one. A table takes half a megabyte.
+    Shares are smoothed by one. A table takes a quarter of a megabyte.
     """
-    tokens, buckets = ngram_buckets(whole_text(text_col), "hashes")
     lang = language_key(lang_col).alias("lang")
-    grams = (docs.select(lang, F.coalesce(trusted, F.lit(False)).cast("long").alias("trusted"), tokens.alias("hashes"))
-             .select("lang", "trusted", F.explode(buckets).alias("bucket")))
+    grams = (docs.select(lang, F.coalesce(trusted, F.lit(False)).cast("long").alias("trusted"), token_hashes(whole_text(text_col)).alias("hashes"))
+             .select("lang", "trusted", F.explode(ngram_buckets("hashes")).alias("bucket")))
     counts = grams.groupBy("lang", "bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("trusted").alias("n_trusted"))
     every = docs.select(lang).distinct().crossJoin(
         docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")))
@@ -114,7 +131,8 @@ def log_ratios(docs: DataFrame, trusted: Column, text_col: str = "text", lang_co
         (F.sum("n") + BUCKETS).alias("total"), (F.sum("n_trusted") + BUCKETS).alias("total_trusted"))
     ratios = F.transform("counts", lambda c: F.log(
         (c["n_trusted"] + 1) / F.col("total_trusted") / ((c["n"] + 1) / F.col("total"))))
-    return tables.select("lang", ratios.alias("ratios")).agg(F.collect_list(F.struct("lang", "ratios")).alias("tables"))
+    return tables.select("lang", ratios.cast("array<float>").alias("ratios")).agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", "ratios"))).alias("tables"))
 
 
 def with_verdict(docs: DataFrame, trusted: Column, threshold: float, text_col: str = "text",
@@ -131,19 +149,17 @@ def with_verdict(docs: DataFrame, trusted: Column, threshold: float, text_col: s
     shared_dir(docs.sparkSession)
     counted = with_counts(docs, text_col)
     ratios = log_ratios(counted, trusted, text_col, lang_col).checkpoint()
-    hashes, table, grams = (free_name(docs, n) for n in ("token_hashes", "log_ratios", "gram_buckets"))
-    lang = language_key(lang_col)
-    tokens, buckets = ngram_buckets(whole_text(text_col), hashes)
-    own_table = F.filter(F.col(table), lambda t: t["lang"] == lang)
-    total = F.get(F.transform(own_table, lambda t: F.aggregate(
-        F.col(grams), F.lit(0.0), lambda s, b: s + F.get(t["ratios"], b))), F.lit(0))
-    return (counted.withColumn(hashes, tokens).withColumn(grams, buckets).withColumn(table, ratios.scalar())
+    hashes, table = free_name(docs, "token_hashes"), free_name(docs, "own_ratios")
+    total = sum_of_ratios(hashes, F.col(table))
+    return (counted.withColumn(hashes, token_hashes(whole_text(text_col)))
+            # Only the table of the row's own language, as Spark copies it into the row.
+            .withColumn(table, F.try_element_at(ratios.scalar(), language_key(lang_col)))
             .withColumn("base_failed", base_failed())
-            .withColumn("llr", F.coalesce(F.try_divide(total, F.size(grams)), F.lit(0.0)))
+            .withColumn("llr", F.coalesce(F.try_divide(total, 2 * F.size(hashes)), F.lit(0.0)))
             # The always true condition on the partition keeps filters on the verdict above this
             # point; moved further down, they would repeat the nested array expressions many times.
             .withColumn("kept", F.when(F.spark_partition_id() >= 0, ~F.col("base_failed") & (F.col("llr") >= threshold)))
-            .drop(hashes, grams, table))
+            .drop(hashes, table))
 
 
 def spotless() -> Column:

@@ -68,7 +68,9 @@ class TokenTotals:
         """
         if self._deltas().where(F.col("batch") == batch).isEmpty():
             delta = signed.groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
-            (delta.repartition(1).withColumn("batch", F.lit(batch)).withColumn("attempt", F.lit(uuid.uuid4().hex))
+            # A row that adds nothing, so that a batch without changes is committed too.
+            nothing = self.spark.createDataFrame([(None, None, None, 0, 0)], STORED.split(", batch")[0])
+            (delta.unionByName(nothing).repartition(1).withColumn("batch", F.lit(batch)).withColumn("attempt", F.lit(uuid.uuid4().hex))
              .write.mode("append").partitionBy("batch", "attempt").parquet(self.path))
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import tiktoken
 
@@ -39,6 +40,18 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+# Longer runs of white space than the pattern matcher can step back over.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 def encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
     """Ids of ``text``; strings of special tokens in it become those tokens."""
-    return tokenizer.encode(text, allowed_special="all")
+    ids, at = [], 0
+    for blank in LONG_BLANK.finditer(text) if len(text) >= 100_000 else ():
+        # The split pattern leaves the last character of white space to the word after it.
+        followed = blank.end() < len(text) and not text.startswith(tuple(tokenizer.special_tokens_set), blank.end())
+        end = blank.end() - followed
+        ids += tokenizer.encode(text[at:blank.start()], allowed_special="all")
+        ids += tokenizer._encode_single_piece(text[blank.start():end])
+        at = end
+    return ids + tokenizer.encode(text[at:], allowed_special="all")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from geotrends.llm import language, licences
-from tests.llm.rows import clashing, documents
+from tests.llm.rows import clashing, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +98,15 @@ def test_file_notices_and_notices_in_prose(spark):
     assert (row.licence, row.n_lines) == ("GPL-2.0", 4)
     row, = licences.scan_licences(documents(spark, [f"Intro\n{prose}"])).collect()
     assert (row.line, row.n_lines, row.licence, row.dice) == (1, 0, "MIT", 1.0)
+
+
+def test_number_signs_are_no_letters_and_long_runs_teach(spark):
+    """Made-up text; the second language is written without spaces and is rare."""
+    long = ["".join(chr(0x4E00 + (7 * i + j * j) % 40) for j in range(300)) for i in range(6)]
+    rows = [(f"{prose(i, 40)}", "en") for i in range(400)] + [(t, "zz") for t in long]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"), max_docs=60)
+    assert model.languages == ["en", "zz"]
+    texts = ["\u00bd \u2460 12", "", long[0][5:90], "\u00bdthe and of"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language.predict_languages(docs, model).collect()}
+    assert [got[i] for i in range(4)] == ["und", "und", "zz", "en"]

@@ -38,8 +38,8 @@ def test_scores_are_mean_log_ratios(spark, monkeypatch):
     docs = documents(spark, [prose(i, 40) for i in range(6)] + [None, "", "x"])
     trusted = docs.doc_id % 2 == 0
     judged = quality.with_verdict(docs, trusted, 0.0)
-    tokens, buckets = quality.ngram_buckets(quality.whole_text("text"), "h")
-    grams = docs.select("doc_id", tokens.alias("h")).select("doc_id", buckets.alias("g")).collect()
+    tokens = quality.token_hashes(quality.whole_text("text"))
+    grams = docs.select("doc_id", tokens.alias("h")).select("doc_id", quality.ngram_buckets("h").alias("g")).collect()
     every = Counter(b for r in grams for b in r.g)
     target = Counter(b for r in grams if r.doc_id % 2 == 0 for b in r.g)
     ratio = {b: math.log((target[b] + 1) / (target.total() + 64) / ((every[b] + 1) / (every.total() + 64))) for b in range(64)}

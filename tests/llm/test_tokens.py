@@ -30,6 +30,13 @@ def test_ids_are_those_of_the_library(text):
     assert encode(OURS, text) == ids_of(text)
 
 
+@pytest.mark.parametrize("text", ["a{}b", "{}", "x {}<|endoftext|> y", "a\n{}\t\tb{} c", "{}é"])
+def test_very_long_blanks(text):
+    text = text.format(" " * 1_100_000, "\n" * 600_000) if text.count("{}") > 1 else text.format(" " * 1_100_000)
+    assert encode(OURS, text) == ids_of(text)
+    assert bpe.ChunkEncoder(OURS).encode(text.encode()) == ids_of(text)
+
+
 def test_chunked_encoding_is_exact(monkeypatch):
     monkeypatch.setattr(bpe, "CHUNK_BYTES", 40)  # many joints
     encoder = bpe.ChunkEncoder(OURS)
@@ -146,6 +153,14 @@ def test_registered_totals_cover_all_documents(spark, tmp_path):
     assert +got == +want
 
 
+def test_a_batch_without_rows_counts_once(spark, tmp_path):
+    counts = token_totals.token_counts(documents(spark), OURS, "v1")
+    totals = token_totals.TokenTotals(spark, str(tmp_path / "totals"))
+    for rows in (counts.limit(0), counts):
+        totals.commit("a", token_totals.changes(counts.limit(0), rows))
+    assert totals.read().count() == 0
+
+
 def test_an_attempt_that_was_repeated_counts_once(spark, tmp_path, monkeypatch):
     counts = token_totals.token_counts(documents(spark), OURS, "v1")
     totals = token_totals.TokenTotals(spark, str(tmp_path / "totals"))
