@@ -13,7 +13,7 @@ from geotrends.functions import parse_id, parse_location
 from geotrends.operators.documents import to_docs
 from geotrends.operators.nearby import point_cell, point_columns
 from geotrends.schemas import DOC_FIELDS, DOCS
-from geotrends.sources.tables import DocStore, Storage, merged_folder
+from geotrends.sources.tables import DocStore, Storage, write_merged
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +25,11 @@ def backfill_docs(statuses: DataFrame, store: DocStore, write_id: str) -> DataFr
     """Convert every status to a document in one run, stored under ``write_id``.
 
     Produces exactly what the live ingest stores for the same rows. A rerun with the
-    same write id replaces only that write id's rows. Returns the stored rows.
+    same write id replaces only that write id's rows; once compaction has merged them with
+    others, it raises an error. Returns the stored rows.
     """
+    if store.is_merged(write_id):
+        raise ValueError(f"the rows of {write_id!r} are compacted and can no longer be replaced")
     store.append(to_docs(statuses), write_id)
     return store.read_writes(write_id)
 
@@ -82,7 +85,7 @@ def compact_docs(docs: DataFrame, path: str, target_file_bytes: int = DEFAULT_FI
         out = out.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).drop("_part")
     else:
         out = out.repartition(n_files)
-    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(merged_folder(path, "compacted"))
+    write_merged(out, path, "compacted", rows_per_file)
     return docs.sparkSession.read.parquet(path).drop("batch")
 
 
@@ -105,7 +108,7 @@ def purge_deleted_docs(docs: DataFrame, latest: DataFrame, path: str, removed_pa
     ids.join(latest.select("id"), "id", "left_anti").select("docid").write.mode("errorifexists").parquet(removed_path)
     removed = spark.read.parquet(removed_path)
     kept = docs.select(*DOCS.fieldNames()).join(removed.distinct(), "docid", "left_anti")
-    kept.write.mode("errorifexists").parquet(merged_folder(path, "purged"))
+    write_merged(kept.select("*", *point_columns(F.col("location"))), path, "purged")
     n_removed = removed.count()
     log.info("Removed %d documents of deleted statuses", n_removed)
     return DocStore(spark, path).read(), n_removed

@@ -27,9 +27,10 @@ from geotrends.operators.refresh import (
     sample_by_key,
     unknown_ids,
 )
+from geotrends.operators.nearby import point_columns
 from geotrends.plans.reports import preview_lines
 from geotrends.schemas import DOCS
-from geotrends.sources.tables import DocStore, RecordRejectStore, RecordStore, RejectStore, merged_folder
+from geotrends.sources.tables import DocStore, RecordRejectStore, RecordStore, RejectStore, write_merged
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +125,7 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
         kept = (with_id.join(hit_ids, with_id["_id"] == hit_ids["hit_id"], "left_anti")
                 .unionByName(keyed.where(F.col("_id").isNull())).select(*DOCS.fieldNames()))
         fresh = hits.select("docid", "message", "hashTags", "location", F.lit(write_id).alias("write_id"))
-        kept.unionByName(fresh).write.mode("errorifexists").parquet(merged_folder(path, "replaced"))
+        write_merged(kept.unionByName(fresh).select("*", *point_columns(F.col("location"))), path, "replaced")
         reject_store.append(rejects(looked_up), write_id)
     finally:
         if hits is not None:
@@ -132,7 +133,7 @@ def refresh_docs_replace(docs: DataFrame, latest: DataFrame, path: str, reject_s
         looked_up.unpersist()
         sampled.unpersist()
     log.info("Updating %d ids", n_ids)
-    return docs.sparkSession.read.parquet(path).drop("batch"), n_ids
+    return DocStore(docs.sparkSession, path).read(), n_ids
 
 
 def refresh_records(records: DataFrame, latest: DataFrame, store: RecordStore,

@@ -19,6 +19,12 @@ STATUSES = T.StructType([
     T.StructField("lang", T.StringType()),
 ])
 
+# One version of a status in the feed of changes: new, edited or, without content, deleted.
+CHANGES = T.StructType(STATUSES.fields + [
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("deleted", T.BooleanType()),
+])
+
 # Current versions of statuses, unique on id, used to refresh stored documents.
 LATEST_STATUSES = T.StructType([f for f in STATUSES.fields if f.name != "received_at"])
 

@@ -14,6 +14,8 @@ def stream_glob(path: str) -> str:
     Spark's file stream source needs a folder or a glob; a brace pattern matching just
     the last path element works for both.
     """
+    if any(c in path for c in "*?[{"):  # already a glob
+        return path
     head, _, last = path.rstrip("/").rpartition("/")
     return f"{head}/{{{last}}}" if head else f"{{{last}}}"
 

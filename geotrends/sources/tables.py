@@ -60,11 +60,34 @@ class Storage:
 MERGED = "merged-"
 
 
+# Next to them, each store lists the write ids whose rows they hold (readers skip this folder).
+MERGED_IDS = "_merged_write_ids"
+
+
 def merged_folder(path: str, name: str) -> str:
     """Folder of the store at ``path`` for rows that keep their own write ids."""
     return f"{path.rstrip('/')}/batch={MERGED}{name}"
 
 
+def write_merged(rows: DataFrame, path: str, name: str, max_records_per_file: int | None = None) -> None:
+    """Write rows of many write ids as one folder of the store at ``path``, and list those ids."""
+    folder = merged_folder(path, name)
+    options = {"maxRecordsPerFile": max_records_per_file} if max_records_per_file else {}
+    rows.write.mode("errorifexists").options(**options).parquet(folder)
+    ids = rows.sparkSession.read.parquet(folder).select("write_id").distinct()
+    ids.write.parquet(f"{path.rstrip('/')}/{MERGED_IDS}/{name}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, nested: bool = False) -> DataFrame:
+    """The Parquet table at ``path``, without rows if there is none; ``nested`` looks into subfolders."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", nested).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class WriteStore:
     """A Parquet table with one folder per write id; subclasses fix the columns."""
 
@@ -102,7 +125,7 @@ class WriteStore:
         if write_id is not None:
             if not re.fullmatch(r"[\w.+-]+", write_id) or write_id.startswith(MERGED):
                 raise ValueError(f"bad write id {write_id!r}")
-            if not self._merged().where(F.col("write_id") == write_id).isEmpty():
+            if self.is_merged(write_id):
                 return write_id
             out = self._stored(rows.select(*self.columns).withColumn("write_id", F.lit(write_id)))
         else:
@@ -110,6 +133,9 @@ class WriteStore:
             # partition folders, not one per write id. The input partition and a row hash
             # split a large write id, even one holding many copies of a row; both are
             # fixed for a row, so a recomputed task sends it to the same place.
+            merged = self._merged_ids()
+            if not merged.isEmpty():
+                rows = rows.join(merged, "write_id", "left_anti")
             out = rows.select(*self.columns, "write_id", F.spark_partition_id().alias("_part"))
             keys = ["write_id", F.col("_part"), F.xxhash64(*self.columns)]
             out = self._stored(out.repartitionByRange(*keys).drop("_part"))
@@ -125,16 +151,14 @@ class WriteStore:
 
     def _files(self) -> DataFrame:
         """All stored rows with their folder's name as ``batch``."""
-        schema = StructType(self._stored_schema().fields + [StructField("batch", StringType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
-
-    def _merged(self) -> DataFrame:
-        return self._files().where(F.col("batch").startswith(MERGED))
+        return read_or_empty(self.spark, self.path, StructType(self._stored_schema().fields + [StructField("batch", StringType())]))
+
+    def _merged_ids(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.path}/{MERGED_IDS}", StructType([StructField("write_id", StringType())]), nested=True)
+
+    def is_merged(self, write_id: str) -> bool:
+        """Whether compaction has put the rows of ``write_id`` together with others; reads only the list of such ids."""
+        return not self._merged_ids().where(F.col("write_id") == write_id).isEmpty()
 
     def read(self, stored_columns: bool = False) -> DataFrame:
         """Every stored row with its write id (empty before the first write).

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geotrends.operators.documents import document_columns, to_docs
 from geotrends.schemas import DOC_FIELDS
+from geotrends.sources.snapshots import SnapshotStore
 from geotrends.sources.streams import read_status_stream
 from geotrends.sources.tables import DocStore
 
@@ -62,6 +63,26 @@ def ingest_live(spark: SparkSession, source: str, store: DocStore, checkpoint: s
     return start_stream(docs, handle, checkpoint, f"ingest-{stream_name}", interval, available_now)
 
 
+def ingest_and_compact(spark: SparkSession, source: str, store: SnapshotStore, checkpoint: str,
+                       stream_name: str = "live", compact_every: int = 1000, interval: str = DEFAULT_INTERVAL,
+                       available_now: bool = False, max_files_per_trigger: int | None = None,
+                       source_options: dict[str, str] | None = None) -> StreamingQuery:
+    """Live ingest into a store that stays in use for good: its small appends are put together on the way.
+
+    The store is compacted after every ``compact_every`` micro-batches. Other processes may
+    read and compact it at any time; with ``compact_every=0`` only they do.
+    """
+    docs = to_docs(read_status_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
+                                      options=source_options))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, stream_name, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
+
+    return start_stream(docs, handle, checkpoint, f"ingest-{stream_name}", interval, available_now)
+
+
 # De-duplicating ingest ---------------------------------------------------------------
 
 def first_copies(statuses: DataFrame) -> DataFrame:

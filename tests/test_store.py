@@ -1,6 +1,9 @@
 """One document store through appends, compaction and replacement; rankings by author."""
 
+import pytest
+
 from geotrends.plans import maintenance, reports
+from geotrends.schemas import STATUSES
 from geotrends.sources.tables import DocStore, WriteStore
 
 DOC = "docid string, message string, hashTags string, location string"
@@ -28,6 +31,17 @@ def test_appends_after_compaction_keep_all_rows(spark, tmp_path):
     assert ids(compacted.read_prefix("live-")) == ["1", "2", "3", "4"]
 
 
+def test_rows_with_their_own_write_ids_are_not_stored_again_after_compaction(spark, tmp_path):
+    tagged = rows(spark, "1", "2", "3").selectExpr("*", "concat('round-', docid) AS write_id")
+    DocStore(spark, str(tmp_path / "a")).append(tagged.where("docid < 3"))
+    maintenance.compact_docs(DocStore(spark, str(tmp_path / "a")).read(), str(tmp_path / "b"))
+    compacted = DocStore(spark, str(tmp_path / "b"))
+    compacted.append(tagged)
+    assert ids(compacted.read()) == ["1", "2", "3"]
+    with pytest.raises(ValueError):
+        maintenance.backfill_docs(spark.createDataFrame([], STATUSES), compacted, "round-1")
+
+
 def test_a_rerun_without_rows_clears_its_write_id(spark, tmp_path):
     store = WriteStore(spark, str(tmp_path / "a"))
     store.append(rows(spark, "1"), "x")
