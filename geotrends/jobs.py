@@ -13,8 +13,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from geotrends.operators import documents, nearby, quality
-from geotrends.plans import maintenance, refresh, reports
+from geotrends.operators.moves import impossible_moves as find_impossible_moves
+from geotrends.plans import hot_spots as spots
+from geotrends.plans import maintenance, nearest, refresh, reports, tag_sets
 from geotrends.session import run_dir, shared_dir
+from geotrends.sources.snapshots import SnapshotStore
 from geotrends.sources.tables import (
     DocStore,
     RecordRejectStore,
@@ -25,7 +28,7 @@ from geotrends.sources.tables import (
     read_table,
     table_path,
 )
-from geotrends.streaming import ingest, live
+from geotrends.streaming import bursts, changes, ingest, live
 
 log = logging.getLogger(__name__)
 
@@ -162,6 +165,22 @@ def tag_trends_per_place(spark: SparkSession, root: str) -> DataFrame:
     return reports.tag_trends_per_place(read_table(spark, root, "statuses"), _places(spark, root))
 
 
+def tag_sets_nearby(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags that are used together within 50 km of San Francisco."""
+    docs = _docs(spark, root).select("hashTags", "location")
+    return tag_sets.tag_sets(reports.near_docs(docs, *reports.DEFAULT_CENTRE, reports.DEFAULT_KM))
+
+
+def nearest_docs_per_place(spark: SparkSession, root: str) -> DataFrame:
+    """The 40 stored documents nearest to every report centre, however far away."""
+    return nearest.nearest_docs_per_place(_docs(spark, root), _places(spark, root))
+
+
+def hot_spots(spark: SparkSession, root: str) -> DataFrame:
+    """Where stored documents crowd together, as centres and radii for further reports."""
+    return spots.hot_spots(_docs(spark, root))
+
+
 # Data checks ------------------------------------------------------------------------
 
 def validate_places(spark: SparkSession, root: str) -> DataFrame:
@@ -179,6 +198,11 @@ def validate_statuses(spark: SparkSession, root: str) -> DataFrame:
     return store.read_writes("check").select("id", "received_at", "reason")
 
 
+def impossible_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive statuses of an author too far apart for the time between them."""
+    return find_impossible_moves(read_table(spark, root, "statuses"))
+
+
 def parse_locations(spark: SparkSession, root: str) -> DataFrame:
     """Every stored location read as a point (lat/lon null when it is not one)."""
     return maintenance.parse_locations(_docs(spark, root))
@@ -321,6 +345,39 @@ def ingest_live(spark: SparkSession, root: str) -> DataFrame:
     return store.read_prefix("live-").drop("write_id")
 
 
+def ingest_and_compact(spark: SparkSession, root: str) -> DataFrame:
+    """Append landed statuses to the stored documents while that store is compacted; returns the store.
+
+    The status table is laid out as four landed files first, so that it arrives in several micro-batches.
+    """
+    out = run_dir(spark, "ingest_and_compact")
+    store = SnapshotStore(spark, f"{out}/docs")
+    store.append(_docs(spark, root), "stored", 0)
+    read_table(spark, root, "statuses").repartitionByRange(4, "received_at").write.parquet(f"{out}/landing")
+    query = ingest.ingest_and_compact(spark, f"{out}/landing", store, f"{out}/checkpoint", compact_every=2,
+                                      available_now=True, max_files_per_trigger=1)
+    query.awaitTermination()
+    return store.read().drop("write_id")
+
+
+def follow_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The document store kept current from the landed feed of new, edited and deleted statuses."""
+    out = run_dir(spark, "follow_changes")
+    store = changes.VersionStore(spark, f"{out}/versions")
+    query = changes.follow_changes(spark, table_path(root, "landing_[123]"), store, f"{out}/checkpoint",
+                                   available_now=True, max_files_per_trigger=1)
+    query.awaitTermination()
+    return changes.current_docs(_docs(spark, root), store.read())
+
+
+def stream_author_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Live list of bursts: five or more statuses of one author, each within 10 minutes of the last."""
+    out = run_dir(spark, "stream_author_bursts")
+    store = bursts.SpanStore(spark, f"{out}/spans")
+    bursts.stream_author_bursts(spark, _statuses_path(root), store, f"{out}/checkpoint", available_now=True).awaitTermination()
+    return bursts.current_bursts(store.read())
+
+
 def ingest_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed statuses, storing each id once; returns what was stored."""
     out = run_dir(spark, "ingest_dedup")

@@ -3,7 +3,7 @@
 import pytest
 
 from geotrends import jobs
-from geotrends.plans import quality_sql, refresh_sql, reports_sql
+from geotrends.plans import activity_sql, quality_sql, refresh_sql, reports_sql
 from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = [
@@ -22,6 +22,9 @@ CASES = [
     ("refresh_sweep", refresh_sql.REFRESH_SWEEP),
     ("stream_top_tags_nearby", reports_sql.TOP_TAGS_NEARBY_STATUSES),
     ("stream_place_counts", reports_sql.STATUS_PLACE_COUNTS),
+    ("impossible_moves", activity_sql.IMPOSSIBLE_MOVES),
+    ("nearest_docs_per_place", activity_sql.NEAREST_DOCS_PER_PLACE),
+    ("stream_author_bursts", activity_sql.AUTHOR_BURSTS),
 ]
 
 

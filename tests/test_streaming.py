@@ -1,6 +1,8 @@
 """Streams over a landing folder of several files equal the batch results, also after a restart."""
 
+import random
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 
 from geotrends.operators.documents import to_docs
 from geotrends.plans import reports
+from geotrends.schemas import STATUSES
 from geotrends.sources.tables import DocStore, read_table
-from geotrends.streaming import ingest, live
+from geotrends.streaming import bursts, ingest, live
 from tests.conftest import data_root
 
 
@@ -142,3 +145,30 @@ def test_refresh_rows_are_visible_next_to_streamed_rows(spark, tmp_path):
     ids = {r.write_id for r in store.read().select("write_id").distinct().collect()}
     assert ids == {"s-0", "refresh-1"}
     assert store.read().count() == streamed + result.n_refreshed
+
+
+def test_bursts_equal_a_plain_search_in_any_order_of_landing(spark):
+    """Made-up posts of a busy author and others; some pauses are exactly as long as allowed."""
+    r, t = random.Random(6), datetime(2024, 3, 1)
+    at = {user: t for user in range(4)}
+    posts = []
+    for i in range(600):
+        user = 0 if i % 2 else r.randrange(4)
+        at[user] += timedelta(seconds=r.choice([1, 200, 600, 600.000001, 601, 4000]))
+        posts.append((i, at[user], user))
+    want = []
+    for user in at:
+        run = []
+        for created in [*sorted(p[1] for p in posts if p[2] == user), None]:
+            if run and (created is None or created - run[-1] > timedelta(minutes=10)):
+                want += [(user, run[0], run[-1], len(run))] * (len(run) >= 5)
+                run = []
+            run.append(created)
+    r.shuffle(posts)
+    out = tempfile.mkdtemp(prefix="bursts-", dir="/tmp")
+    store = bursts.SpanStore(spark, f"{out}/spans")
+    for part in (posts[:250], posts[200:400], posts[350:]):  # some are delivered again
+        rows = [(i, created, created, user, "", None, None, "en") for i, created, user in part]
+        spark.createDataFrame(rows, STATUSES).coalesce(1).write.mode("append").parquet(f"{out}/landing")
+        bursts.stream_author_bursts(spark, f"{out}/landing", store, f"{out}/checkpoint", available_now=True).awaitTermination()
+    assert sorted(tuple(x) for x in bursts.current_bursts(store.read()).collect()) == sorted(want) and len(want) > 10
