@@ -21,7 +21,7 @@ import sys
 
 from geotrends import jobs
 from geotrends.plans import refresh, reports
-from geotrends.session import build_session
+from geotrends.session import build_session, shared_dir
 from geotrends.sources.tables import DocStore, RejectStore
 from geotrends.streaming import ingest
 
@@ -85,6 +85,7 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.rows, truncate=False)
     elif args.command == "report":
         docs = spark.read.parquet(args.docs)
+        shared_dir(spark)
         report = reports.location_report(docs, args.lat, args.lon, args.km, args.k).checkpoint(eager=True)
         reports.write_report_text(report, args.out)
         near = reports.near_docs(docs, args.lat, args.lon, args.km)
