@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from geotrends.operators.documents import to_docs
-from geotrends.schemas import CHANGES
+from geotrends.schemas import CHANGES, DOCUMENT
 from geotrends.sources import snapshots
 from geotrends.sources.snapshots import SnapshotStore
 from geotrends.streaming import changes, ingest
@@ -38,6 +38,24 @@ def test_every_step_shows_all_rows_once(spark, store, monkeypatch):
     assert ids(store.read(version=1)) == ["0", "1", "x", "x"]  # before the first compaction
 
 
+@pytest.mark.parametrize("file_bytes", [1, 128 << 20])
+def test_compaction_reads_rows_once_and_moves_none_between_tasks(spark, store, monkeypatch, file_bytes):
+    """Made-up documents: without a place, with a text that is no place, without a hashtag, and many copies of one row."""
+    docs = [(str(i), f"text {i}", None if i % 7 == 0 else "a", [None, "x", f"{i % 90}.5,-{i * 7 % 180}.25"][min(i % 9, 2)]) for i in range(300)]
+    for batch in range(3):
+        store.append(spark.createDataFrame(docs[batch::3] + [docs[50]] * 200, DOCUMENT).repartition(3), "live", batch)
+    before, plans, write = multiset(store.read()), [], store._write
+    monkeypatch.setattr(store, "_write", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or write(rows))
+    assert store.compact(file_bytes=file_bytes) == 3
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert multiset(store.read()) == before
+    files = store.read().inputFiles()
+    assert (len(files) == 1) == (file_bytes > 1)
+    for file in files:
+        points = [(r.lat is not None, r.lat and min(r.lat // 1, 89), r.lon and r.lon // 1, r.lat, r.lon) for r in spark.read.parquet(file).collect()]
+        assert points == sorted(points, key=lambda p: p if p[0] else p[:1])
+
+
 def test_appends_and_compactions_at_the_same_time(spark, store):
     store.append(rows(spark, "a"), "first", 0)
     with ThreadPoolExecutor(6) as pool:
