Statuses are sent by author and hour once when looking for impossible moves (impossible_moves)

Symptom: impossible_moves wrote 70 MB of shuffle data and read 85 MB for 54 MB of input.
Evidence: The comparison within each hour and the one between hours each sent all statuses by author and hour, and the second sent the first and last status of an hour as two full copies even where the hour had only one.
Fix: Both comparisons use window functions over the same exchange, which Spark then reuses. Only one row for each author and hour goes on, with its last status only if it differs from the first. Nothing is broadcast.
Effect: at 1 GB of input CPU 305 -> 315 s, shuffle 0.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 664 -> 666 s, shuffle 4.31 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 266 -> 277 s, shuffle 0.65 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 117 MB.

@@ -25,10 +25,14 @@ def consecutive(located: DataFrame, piece: str = "hour") -> DataFrame:
     """
     rows = located.select("user_id", F.date_trunc(piece, "created_at").alias("piece"),
                           F.struct("created_at", "id", "lat", "lon").alias("after"))
-    within = rows.withColumn("before", F.lag("after").over(Window.partitionBy("user_id", "piece").orderBy("after")))
-    ends = rows.groupBy("user_id", "piece").agg(F.min("after").alias("after"), F.max("after").alias("last"))
-    across = ends.withColumn("before", F.lag("last").over(Window.partitionBy("user_id").orderBy("piece")))
-    pairs = within.select("user_id", "before", "after").unionByName(across.select("user_id", "before", "after"))
+    in_piece, in_order = Window.partitionBy("user_id", "piece").orderBy("after"), Window.partitionBy("user_id").orderBy("first")
+    within = rows.withColumn("before", F.lag("after").over(in_piece))
+    # One row for each piece: its first status and, if it has several, its last.
+    ends = (rows.withColumns({"first": F.first("after").over(in_piece), "next": F.lead("after").over(in_piece)})
+            .where("next IS NULL").select("user_id", "first", F.nullif("after", "first").alias("last")))
+    across = ends.select("user_id", F.coalesce(F.lag("last").over(in_order), F.lag("first").over(in_order)).alias("before"),
+                         F.col("first").alias("after"))
+    pairs = within.select("user_id", "before", "after").unionByName(across)
     return pairs.where("before IS NOT NULL")
 
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from geotrends.operators.moves import impossible_moves
+from geotrends.operators.moves import consecutive, impossible_moves
 from geotrends.plans.nearest import nearest_docs_per_place
 
 
@@ -34,6 +34,23 @@ def test_impossible_moves_match_plain_python(spark):
     assert got == sorted(want, key=lambda w: w[:3]) and len(got) > 50
 
 
+def test_each_status_follows_the_one_before_it_after_one_exchange_of_all(spark):
+    """Made-up statuses with null authors, times and ids, equal times and gaps of many hours."""
+    r, t = random.Random(3), datetime(2024, 1, 1)
+    rows = [(i, r.choice([None, 1, 2, 2, 2]), None if i % 11 == 0 else t + timedelta(minutes=r.randrange(0, 9000, 20)), float(i), 0.0) for i in range(400)]
+    rows += [(None, 2, t + timedelta(minutes=40), 0.5, 0.5), (900, 3, t, 1.0, 1.0)]
+    want = []
+    for user in (None, 1, 2, 3):
+        own = sorted((x for x in rows if x[1] == user), key=lambda x: (x[2] is not None, x[2] or t, x[0] is not None, x[0] or 0))
+        want += [(user, a[0], b[0], b[3]) for a, b in zip(own, own[1:])]
+    found = consecutive(spark.createDataFrame(rows, "id long, user_id long, created_at timestamp, lat double, lon double").repartition(5))
+    got = [(x.user_id, x.before.id, x.after.id, x.after.lat) for x in found.collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    sent = [line for line in plan if "Exchange hashpartitioning" in line]
+    assert len([line for line in sent if "ReusedExchange" not in line]) == 2  # all by author and hour, then the ends by author
+
+
 def test_nearest_documents_match_all_distances(spark):
     r = random.Random(4)
     spots = [(r.uniform(-90, 90), r.uniform(-180, 180)) for _ in range(300)] + [(48.85, 2.35)] * 200 + [(90.0, 10.0), (-90.0, 0.0), (10.0, 180.0)]
