@@ -56,6 +56,14 @@ def test_compaction_reads_rows_once_and_moves_none_between_tasks(spark, store, m
         assert points == sorted(points, key=lambda p: p if p[0] else p[:1])
 
 
+def test_batches_without_rows_are_compacted_too(spark, store):
+    for batch in range(2):
+        assert store.append(rows(spark, "1").limit(0), "live", batch)
+    assert store.compact() == 2 and store.read().count() == 0
+    assert store.append(rows(spark, "1"), "live", 2)
+    assert store.compact() == 2 and ids(store.read()) == ["1"]
+
+
 def test_appends_and_compactions_at_the_same_time(spark, store):
     store.append(rows(spark, "a"), "first", 0)
     with ThreadPoolExecutor(6) as pool:
